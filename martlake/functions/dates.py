@@ -20,7 +20,7 @@ def _c(col: str | Column) -> Column:
 
 def parse_date(col: str | Column, formats=DATE_FORMATS) -> Column:
     """The first layout that gives a real calendar date; NULL when none does."""
-    return F.coalesce(*[F.try_to_date(_c(col), F.lit(fmt)) for fmt in formats])
+    return F.coalesce(*[F.try_to_date(_c(col), fmt) for fmt in formats])
 
 
 def parse_dates(df: DataFrame, cols: dict[str, str], formats=DATE_FORMATS) -> DataFrame:
