@@ -15,6 +15,7 @@ from martlake.functions import jsonfields
 from martlake.functions.dates import parse_date
 from martlake.session import fresh_dir, unique_name
 from martlake.sinks.tables import append_new_keys, create_table_if_absent
+from martlake.sources.api import api_json_source
 from martlake.sources.extracts import Extracts
 
 MEDIA_COLUMNS = ("media_date date, title string, explanation string, url string, "
@@ -95,6 +96,18 @@ def run_crew_roster_fanout(spark: SparkSession, base: str) -> DataFrame:
     return crew_roster_fanout(Extracts(spark, base).api_records)
 
 
+def api_etl_pipeline(spark: SparkSession, requests: DataFrame, table: str,
+                     location: str | None = None, url_col: str = "url") -> DataFrame:
+    """Fetch each requested URL, pick the media fields and append new dates to
+    ``table`` (created when absent).  Returns the table."""
+    fetched = (api_json_source(requests, url_col)
+               .withColumn("fetch_id", F.xxhash64("url"))
+               .withColumn("requested_at", F.localtimestamp())
+               .withColumn("http_status", F.coalesce("http_status", F.lit(0)))
+               .withColumnRenamed("url", "request_url"))
+    return load_media(spark, fetched, table, location)
+
+
 # DuckDB statements of the jobs above, used as test oracles.
 MEDIA_DATE_PARSE_SQL = """
 SELECT fetch_id, json_extract_string(body, '$.date') AS date_text,
@@ -139,3 +152,4 @@ SELECT fetch_id, CAST(pos AS INTEGER) AS position, people[pos].name AS name,
          || '! Hello! :)' AS message
 FROM (SELECT *, generate_subscripts(people, 1) AS pos FROM r)
 """
+

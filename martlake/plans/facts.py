@@ -12,9 +12,13 @@ so a repeated key can never multiply sums or counts:
 
 The joins run order-level first (orders with buyers and coordinates), then
 bring in the lines, reviews and payments on ``order_id`` (one shuffle key for
-all of them), and last the product and seller dimensions, which are broadcast
-only when measured small.  Reductions use aggregates with partial
-(map-side) aggregation, so a hot key is combined before any shuffle.
+all of them), and last the product and seller dimensions.  Join strategies
+are left to Spark: a side is broadcast only when its size is known to be
+under the broadcast threshold, from file statistics at planning or from the
+materialized shuffle under adaptive execution, which also splits skewed
+partitions of a shuffle join.  No extra job runs to size a side.
+Reductions use aggregates with partial (map-side) aggregation, so a hot key
+is combined before any shuffle.
 
 Raw grain keeps the fan-out of the plain join chain.
 """
@@ -24,7 +28,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.operators.joins import bounded_broadcast
 from martlake.sources.extracts import Extracts
 
 MONEY = "decimal(18,2)"
@@ -113,7 +116,7 @@ def order_facts(orders: DataFrame, lines: DataFrame, products: DataFrame, seller
 
     # Order level: every order with its buyer and the buyer's coordinates.
     order_level = (order_rows.join(buyer_rows, "customer_id", "inner")
-                   .join(bounded_broadcast(centroids), "customer_zip_code_prefix", "left"))
+                   .join(centroids, "customer_zip_code_prefix", "left"))
 
     # Line level on order_id: lines, reviews and payments share the key.
     line_rows = lines.select("order_id", "order_item_id", "product_id", "seller_id",
@@ -125,8 +128,8 @@ def order_facts(orders: DataFrame, lines: DataFrame, products: DataFrame, seller
 
     product_rows = products.select("product_id", "product_category_name")
     seller_keys = sellers.select("seller_id").distinct()
-    facts = (joined.join(bounded_broadcast(product_rows), "product_id", "inner")
-             .join(bounded_broadcast(seller_keys), "seller_id", "inner"))
+    facts = (joined.join(product_rows, "product_id", "inner")
+             .join(seller_keys, "seller_id", "inner"))
     return facts.select(
         "order_id", "order_item_id", "product_id", "seller_id", "customer_id", "order_status",
         "order_purchase_timestamp", "price", "freight_value", "product_category_name",
