@@ -22,6 +22,10 @@ INGEST_COLUMNS = ["msg_id", "msg_offset", "customer_id", "name", "city", "state"
 STATE_COLUMNS = ["customer_id", "name", "city", "state", "country", "registration_date",
                  "is_active", "updated_at", "msg_id"]
 
+STATE_SCHEMA = ("customer_id long, name string, city string, state string, country string, "
+                "registration_date date, is_active boolean, updated_at long, msg_id long, "
+                "version long")
+
 EVENT_SCHEMA = ("msg_id long, topic string, msg_partition int, msg_offset long, msg_key binary, "
                 "msg_value binary, msg_timestamp timestamp_ntz")
 
@@ -99,9 +103,9 @@ def latest_per_customer(records: DataFrame) -> DataFrame:
 
 def current_state(spark: SparkSession, table_path: str) -> DataFrame:
     """The latest committed version of the state table."""
-    commits = spark.read.parquet(f"{table_path}/_commits")
+    commits = spark.read.schema("version long").parquet(f"{table_path}/_commits")
     version = commits.agg(F.max("version").alias("version"))
-    state = spark.read.parquet(f"{table_path}/data")
+    state = spark.read.schema(STATE_SCHEMA).parquet(f"{table_path}/data")
     return state.join(F.broadcast(version), "version").select(*STATE_COLUMNS)
 
 
@@ -128,7 +132,7 @@ def upsert_customer_stream(spark: SparkSession, source: str, out: str,
         except AnalysisException:
             previous = None
         if previous is not None:
-            older = (spark.read.parquet(f"{table}/data")
+            older = (spark.read.schema(STATE_SCHEMA).parquet(f"{table}/data")
                      .where(F.col("version") == previous).select(*STATE_COLUMNS))
             incoming = latest_per_customer(older.unionByName(incoming))
         _write_version(incoming, table, batch_id)
