@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from martlake.functions import csvlines
 from martlake.operators import aggregates, relational
 from martlake.session import fresh_dir, unique_name
-from martlake.sinks.files import csv_write
 from martlake.sources import files
 from martlake.sources.extracts import Extracts
 

@@ -14,7 +14,6 @@ schemas, so every layer depends only on the one below it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martlake.functions.dates import truncate_to_date
 from martlake.functions.features import delivery_metrics

@@ -8,7 +8,6 @@ de-duplication of the buyer extract.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martlake.functions.features import PAYMENT_LABELS, recode
 from martlake.operators import aggregates, quality

@@ -7,7 +7,6 @@ External tables take an explicit location, so dropping them keeps the files.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def _location(location: str | None) -> str:
@@ -95,9 +94,9 @@ def jdbc_replace(df: DataFrame, url: str, table: str, column_types: str | None =
                  batch_size: int = 500, properties: dict[str, str] | None = None) -> None:
     """Drop and recreate a database table, then insert in batches.
 
-    Each task opens one connection and commits every ``batch_size`` rows; a
-    retried task may insert its rows again, so the caller replaces the whole
-    table rather than appending.
+    Each task opens one connection and sends its rows in batches of
+    ``batch_size`` inserts; replacing the whole table keeps a re-run (or a
+    retried job) from leaving duplicates.
     """
     writer = (df.write.format("jdbc").mode("overwrite")
               .option("url", url).option("dbtable", table)
