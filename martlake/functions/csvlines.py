@@ -12,6 +12,8 @@ Two readings are offered:
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,16 +46,36 @@ def iso_date(text: Column) -> Column:
     return F.when(text.rlike(ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
 
 
+def parse_delimited(lines: DataFrame, fields: list[tuple[str, str]], col: str = "value",
+                    sep: str = ",", true_text: str = "True") -> DataFrame:
+    """Split each line on every ``sep`` (no quoting) into typed fields by position.
+
+    ``fields`` is a list of (name, type); a field that does not fit its type,
+    or is missing, is NULL; a boolean is true only for exactly ``true_text``.
+    """
+    parts = F.split(F.col(col), re.escape(sep), -1)
+    out = {}
+    for i, (name, kind) in enumerate(fields):
+        text = F.get(parts, i)
+        if kind == "boolean":
+            out[name] = F.coalesce(text == F.lit(true_text), F.lit(False))
+        elif kind == "date":
+            out[name] = iso_date(text)
+        elif kind in ("long", "bigint", "int", "integer"):
+            out[name] = F.when(text.rlike(WHOLE_NUMBER), text.try_cast(kind))
+        else:
+            out[name] = text.try_cast(kind) if kind != "string" else text
+    return lines.withColumns(out)
+
+
+CUSTOMER_FIELD_TYPES = [("customer_id", "long"), ("name", "string"), ("city", "string"),
+                        ("state", "string"), ("country", "string"),
+                        ("registration_date", "date"), ("is_active", "boolean")]
+
+
 def parse_positional(lines: DataFrame, col: str = "line") -> DataFrame:
-    """Typed fields by position; missing fields are NULL (flag false)."""
-    f = split_fields(col)
-    return lines.withColumns({
-        "customer_id": whole_number(F.get(f, 0)),
-        "name": F.get(f, 1), "city": F.get(f, 2), "state": F.get(f, 3),
-        "country": F.get(f, 4),
-        "registration_date": iso_date(F.get(f, 5)),
-        "is_active": F.coalesce(F.get(f, 6) == F.lit("True"), F.lit(False)),
-    })
+    """Customer fields by position; missing fields are NULL (flag false)."""
+    return parse_delimited(lines, CUSTOMER_FIELD_TYPES, col)
 
 
 def is_data_line(col: str = "line") -> Column:

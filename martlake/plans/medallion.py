@@ -21,7 +21,7 @@ from martlake.operators.joins import bounded_broadcast
 from martlake.operators.quality import clean_rows
 from martlake.operators.relational import dedupe_column_names
 from martlake.session import fresh_dir, unique_name
-from martlake.sinks.tables import create_table_as
+from martlake.sinks.tables import gold_export, gold_views
 from martlake.sources.documents import document_scan, document_write
 from martlake.sources.extracts import Extracts
 
@@ -85,17 +85,10 @@ def build_lake(spark: SparkSession, sources: dict[str, DataFrame], lake: str,
                            b["products"], b["merchants"], b["category_names"])
     silver.write.mode("overwrite").parquet(silver_path)
 
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {gold_schema}")
-    spark.sql(f"CREATE OR REPLACE VIEW {gold_schema}.orders_all AS "
-              f"SELECT * FROM parquet.`{silver_path}`")
-    spark.sql(f"CREATE OR REPLACE VIEW {gold_schema}.orders_delivered AS "
-              f"SELECT * FROM {gold_schema}.orders_all WHERE order_status = 'delivered'")
+    gold_all, gold_delivered = gold_views(spark, gold_schema, silver_path)
     export_path = f"{lake}/gold/orders_delivered"
-    create_table_as(spark, f"{gold_schema}.orders_delivered_export",
-                    f"SELECT * FROM {gold_schema}.orders_delivered", location=export_path,
-                    options={"compression": "snappy"})
-    return {"silver": silver_path, "gold_all": f"{gold_schema}.orders_all",
-            "gold_delivered": f"{gold_schema}.orders_delivered",
+    gold_export(spark, gold_delivered, f"{gold_schema}.orders_delivered_export", export_path)
+    return {"silver": silver_path, "gold_all": gold_all, "gold_delivered": gold_delivered,
             "gold_export": f"{gold_schema}.orders_delivered_export", "export_path": export_path,
             **{f"bronze_{k}": v for k, v in bronze.items()}}
 

@@ -136,3 +136,23 @@ def jdbc_scan(spark: SparkSession, url: str, table: str, split_column: str | Non
     for k, v in (properties or {}).items():
         reader = reader.option(k, v)
     return reader.load()
+
+
+def gold_views(spark: SparkSession, schema: str, silver_path: str, status_col: str = "order_status",
+               status: str = "delivered") -> tuple[str, str]:
+    """Create ``schema`` with two lasting views over a silver Parquet folder:
+    every row, and the rows whose ``status_col`` is exactly ``status``."""
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+    all_rows, selected = f"{schema}.orders_all", f"{schema}.orders_{status}"
+    spark.sql(f"CREATE OR REPLACE VIEW {all_rows} AS SELECT * FROM parquet.`{silver_path}`")
+    spark.sql(f"CREATE OR REPLACE VIEW {selected} AS SELECT * FROM {all_rows} "
+              f"WHERE {status_col} = '{status}'")
+    return all_rows, selected
+
+
+def gold_export(spark: SparkSession, view: str, table: str, path: str,
+                compression: str = "snappy") -> None:
+    """Materialize a view as an external Parquet table at ``path``."""
+    create_table_as(spark, table, f"SELECT * FROM {view}", location=path,
+                    options={"compression": compression})
+
