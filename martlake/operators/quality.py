@@ -8,9 +8,10 @@ needs it as a constant.
 
 from __future__ import annotations
 
+from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -74,19 +75,70 @@ def describe_stats(df: DataFrame, cols: list[str]) -> DataFrame:
     return wide.select(F.inline(rows))
 
 
+def _at_least(p: float, n: int) -> int:
+    """Smallest whole k with k >= p * n (and at least 1), computed exactly."""
+    f = Fraction(str(p))
+    return max(1, -(-(f.numerator * n) // f.denominator))
+
+
+def exact_quantiles(df: DataFrame, col: str, probs: list[float],
+                    accuracy: int = 1_000_000) -> list[float | None]:
+    """Exact lower quantiles of the non-NULL values of ``col``: for each p the
+    smallest value v with at least p of the values at most v.
+
+    Three passes, none holding the whole column in one place: a bounded-memory
+    sketch brackets each quantile between two values whose ranks are within
+    ``2n / accuracy`` of it; one aggregate counts the values below each
+    bracket; the distinct values inside the brackets (a bounded share of the
+    data) are counted by value and scanned in order.  Should a bracket miss,
+    that quantile is computed with ``percentile_disc`` instead.
+    """
+    x = df.select(F.col(f"`{col}`").cast("double").alias("_x")).where(F.col("_x").isNotNull())
+    eps = 2.0 / accuracy
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    for i, p in enumerate(probs):
+        aggs += [F.percentile_approx("_x", max(0.0, p - eps), accuracy).alias(f"_lo{i}"),
+                 F.percentile_approx("_x", min(1.0, p + eps), accuracy).alias(f"_hi{i}")]
+    bounds = x.agg(*aggs).first()
+    n = bounds["_n"]
+    if not n:
+        return [None for _ in probs]
+    brackets = [(bounds[f"_lo{i}"], bounds[f"_hi{i}"]) for i in range(len(probs))]
+    below = x.agg(*[F.count_if(F.col("_x") < lo).alias(f"_b{i}")
+                    for i, (lo, _) in enumerate(brackets)]).first()
+    inside = reduce(lambda a, b: a | b, [F.col("_x").between(lo, hi) for lo, hi in brackets])
+    counts = x.where(inside).groupBy("_x").agg(F.count(F.lit(1)).alias("_c"))
+    order = Window.orderBy("_x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = []
+    for i, (p, (lo, hi)) in enumerate(zip(probs, brackets)):
+        target = _at_least(p, n)
+        value = None
+        if below[f"_b{i}"] < target:
+            ranked = (counts.where(F.col("_x").between(lo, hi))
+                      .withColumn("_cum", F.sum("_c").over(order) + F.lit(below[f"_b{i}"])))
+            value = ranked.where(F.col("_cum") >= target).agg(F.min("_x")).first()[0]
+        if value is None:
+            value = x.agg(F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY _x)")).first()[0]
+        out.append(value)
+    return out
+
+
 def quantiles(df: DataFrame, col: str, probs: list[float], names: list[str] | None = None,
-              approx: bool = False, accuracy: int = 10000) -> DataFrame:
+              approx: bool = False, accuracy: int | None = None) -> DataFrame:
     """One row with the quantiles of ``col`` at ``probs``.
 
-    ``approx=True`` uses a bounded-memory sketch whose rank error is at most
-    ``n / accuracy``; use it for very large tables.
+    Exact by default (see ``exact_quantiles``; the values are computed now and
+    returned as a one-row frame).  ``approx=True`` stays lazy and uses a
+    bounded-memory sketch whose rank error is at most ``n / accuracy``.
     """
     names = names or [f"q{int(round(p * 100)):02d}" for p in probs]
-    x = F.col(col).cast("double")
     if approx:
-        return df.agg(*[F.percentile_approx(x, p, accuracy).alias(n) for p, n in zip(probs, names)])
-    return df.agg(*[F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY `{col}`)")
-                    .cast("double").alias(n) for p, n in zip(probs, names)])
+        x = F.col(col).cast("double")
+        return df.agg(*[F.percentile_approx(x, p, accuracy or 10000).alias(n)
+                        for p, n in zip(probs, names)])
+    values = exact_quantiles(df, col, probs, accuracy or 1_000_000)
+    schema = ", ".join(f"`{n}` double" for n in names)
+    return df.sparkSession.createDataFrame([tuple(values)], schema)
 
 
 def summary_stats(df: DataFrame, cols: list[str], probs=(0.25, 0.5, 0.75)) -> DataFrame:
@@ -134,8 +186,9 @@ def impute_mean(df: DataFrame, col: str, suffix: str = "_imputed") -> DataFrame:
 
 def impute_median(df: DataFrame, col: str, suffix: str = "_imputed") -> DataFrame:
     """Add ``<col>_imputed`` filled with the exact lower median (a data value)."""
-    fill = df.agg(F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{col}`)").alias("_fill"))
-    return _impute(df, col, fill, suffix)
+    (median,) = exact_quantiles(df, col, [0.5])
+    fill = F.lit(median).cast("double")
+    return df.withColumn(f"{col}{suffix}", F.coalesce(_q(col).cast("double"), fill))
 
 
 def impute_median_approx(df: DataFrame, col: str, suffix: str = "_imputed",
@@ -159,8 +212,14 @@ def dedupe_by_key(df: DataFrame, keys: list[str], order_by: list[Column] | None
 def trim_outliers(df: DataFrame, col: str, lo: float = 0.01, hi: float = 0.99,
                   approx: bool = False) -> DataFrame:
     """Rows whose ``col`` lies between the ``lo`` and ``hi`` quantiles, bounds
-    included; NULL rows go."""
-    bounds = quantiles(df, col, [lo, hi], ["_lo", "_hi"], approx=approx)
-    return (df.crossJoin(F.broadcast(bounds))
-            .where(_q(col).between(F.col("_lo"), F.col("_hi")))
-            .drop("_lo", "_hi"))
+    included; NULL rows go.  The bounds are computed first, so the filter is
+    a literal range that reaches the file scan."""
+    if approx:
+        bounds = quantiles(df, col, [lo, hi], ["_lo", "_hi"], approx=True)
+        return (df.crossJoin(F.broadcast(bounds))
+                .where(_q(col).between(F.col("_lo"), F.col("_hi")))
+                .drop("_lo", "_hi"))
+    low, high = exact_quantiles(df, col, [lo, hi])
+    if low is None:
+        return df.where(F.lit(False))
+    return df.where(_q(col).between(F.lit(low), F.lit(high)))
