@@ -233,3 +233,18 @@ def test_bucketed_join_has_no_exchange(spark, tmp_path):
     joined = bucketed_lines_with_orders(spark, lt, ot)
     assert joined.count() == 2
     assert "Exchange" not in plan_text(joined)
+
+
+@pytest.mark.parametrize("accuracy", [10, 1000, 1_000_000])
+def test_exact_quantiles_match_brute_force(spark, accuracy):
+    import random
+    rng = random.Random(7)
+    values = [float(rng.choice(range(40))) for _ in range(500)] + [None] * 5
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    probs = [0.0, 0.01, 0.25, 0.5, 0.55, 0.99, 1.0]
+    got = quality.exact_quantiles(df, "x", probs, accuracy)
+    data = sorted(v for v in values if v is not None)
+    n = len(data)
+    want = [next(v for v in data if sum(1 for d in data if d <= v) * 100 >= round(p * 100) * n)
+            for p in probs]
+    assert got == want
