@@ -55,22 +55,21 @@ def order_delivery_metrics(orders: DataFrame) -> DataFrame:
 
 def slowest_dispatch(orders: DataFrame, k: int = 10) -> DataFrame:
     """The k distinct order rows with the most days from purchase to hand-over."""
-    rows = orders.distinct().select(
-        "order_id", "order_status",
-        dates.days_between("order_delivered_carrier_date", "order_purchase_timestamp")
-        .alias("dispatch_days"))
-    return relational.limit_rows(rows, k, [F.desc_nulls_last("dispatch_days"),
-                                           F.asc_nulls_first("order_id"),
-                                           F.asc_nulls_first("order_status")])
+    rows = orders.withColumn(
+        "dispatch_days",
+        dates.days_between("order_delivered_carrier_date", "order_purchase_timestamp"))
+    top = relational.top_k_distinct(rows, k, [F.desc_nulls_last("dispatch_days"),
+                                              F.asc_nulls_first("order_id"),
+                                              F.asc_nulls_first("order_status")])
+    return top.select("order_id", "order_status", "dispatch_days")
 
 
 def latest_orders(orders: DataFrame, k: int = 5) -> DataFrame:
     """The k distinct order rows with the latest purchase time."""
-    rows = orders.distinct()
-    return relational.limit_rows(rows, k, [F.desc_nulls_last("order_purchase_timestamp"),
-                                           F.desc_nulls_last("order_id"),
-                                           F.desc_nulls_last("order_status")]) \
-        .select("order_id", "customer_id", "order_status", "order_purchase_timestamp")
+    top = relational.top_k_distinct(orders, k, [F.desc_nulls_last("order_purchase_timestamp"),
+                                                F.desc_nulls_last("order_id"),
+                                                F.desc_nulls_last("order_status")])
+    return top.select("order_id", "customer_id", "order_status", "order_purchase_timestamp")
 
 
 def order_payment_totals(orders: DataFrame, payments: DataFrame) -> DataFrame:

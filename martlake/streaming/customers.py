@@ -24,7 +24,7 @@ STATE_COLUMNS = ["customer_id", "name", "city", "state", "country", "registratio
 
 STATE_SCHEMA = ("customer_id long, name string, city string, state string, country string, "
                 "registration_date date, is_active boolean, updated_at long, msg_id long, "
-                "version long")
+                "version long, bucket int")
 
 EVENT_SCHEMA = ("msg_id long, topic string, msg_partition int, msg_offset long, msg_key binary, "
                 "msg_value binary, msg_timestamp timestamp_ntz")
@@ -101,43 +101,57 @@ def latest_per_customer(records: DataFrame) -> DataFrame:
             .select("_r.*"))
 
 
+def _latest_versions(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
+    """The latest committed version of every bucket (optionally before a batch)."""
+    commits = spark.read.schema("version long, bucket int").parquet(f"{table}/_commits")
+    if before is not None:
+        commits = commits.where(F.col("version") < before)
+    return commits.groupBy("bucket").agg(F.max("version").alias("version"))
+
+
 def current_state(spark: SparkSession, table_path: str) -> DataFrame:
-    """The latest committed version of the state table."""
-    commits = spark.read.schema("version long").parquet(f"{table_path}/_commits")
-    version = commits.agg(F.max("version").alias("version"))
+    """The table as of its last committed batch: one row per customer."""
+    latest = _latest_versions(spark, table_path)
     state = spark.read.schema(STATE_SCHEMA).parquet(f"{table_path}/data")
-    return state.join(F.broadcast(version), "version").select(*STATE_COLUMNS)
+    return state.join(F.broadcast(latest), ["version", "bucket"]).select(*STATE_COLUMNS)
 
 
 def upsert_customer_stream(spark: SparkSession, source: str, out: str,
                            max_files_per_trigger: int | None = None,
-                           file_pattern: str | None = None) -> str:
+                           file_pattern: str | None = None, buckets: int = 64) -> str:
     """Merge the topic into a table with one row per customer.
 
-    Each batch reduces its good records to the newest per customer, merges
-    them with the last committed version (keeping the greater (updated_at,
-    msg_id)) and writes the result as version ``batch_id``.  The merge keeps
-    the greater of two records, so it is order-free and idempotent: late
-    records never win, redelivered copies change nothing, and a replayed
-    batch rewrites the same version.  Returns the table folder.
+    The table is split into ``buckets`` by a hash of ``customer_id`` and kept
+    in versions.  Each batch reduces its good records to the newest per
+    customer, reads the latest version of only the buckets it touches, keeps
+    the greater (updated_at, msg_id) per customer, writes those buckets as
+    version ``batch_id`` and then records them in a commit log.  The merge
+    keeps the greater of two records, so it is order-free and idempotent:
+    late records never win, redelivered copies change nothing, and a batch
+    replayed after a failure rewrites the same version.  Returns the table
+    folder.
     """
     table = f"{out}/state"
+    bucket_of = F.pmod(F.xxhash64("customer_id"), F.lit(buckets)).cast("int")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        incoming = latest_per_customer(
-            decode_messages(batch).where("good").select(*STATE_COLUMNS))
+        incoming = (latest_per_customer(decode_messages(batch).where("good").select(*STATE_COLUMNS))
+                    .withColumn("bucket", bucket_of)).checkpoint()
+        touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
+        if not touched:
+            return
         try:
-            previous = (spark.read.parquet(f"{table}/_commits")
-                        .where(F.col("version") < batch_id).agg(F.max("version")).first()[0])
-        except AnalysisException:
-            previous = None
-        if previous is not None:
             older = (spark.read.schema(STATE_SCHEMA).parquet(f"{table}/data")
-                     .where(F.col("version") == previous).select(*STATE_COLUMNS))
-            incoming = latest_per_customer(older.unionByName(incoming))
-        _write_version(incoming, table, batch_id)
-        spark.createDataFrame([(batch_id,)], "version long").write.mode("append") \
-            .parquet(f"{table}/_commits")
+                     .join(F.broadcast(_latest_versions(spark, table, batch_id)
+                                       .where(F.col("bucket").isin(touched))),
+                           ["version", "bucket"])
+                     .select(*STATE_COLUMNS, "bucket"))
+            merged = latest_per_customer(older.unionByName(incoming)).withColumn("bucket", bucket_of)
+        except AnalysisException:
+            merged = incoming
+        _write_version(merged, table, batch_id)
+        (spark.createDataFrame([(batch_id, b) for b in touched], "version long, bucket int")
+         .coalesce(1).write.mode("append").parquet(f"{table}/_commits"))
 
     stream = read_topic(spark, source, EVENT_SCHEMA, max_files_per_trigger=max_files_per_trigger,
                         file_pattern=file_pattern)
@@ -150,5 +164,6 @@ def upsert_customer_stream(spark: SparkSession, source: str, out: str,
 
 def _write_version(state: DataFrame, table: str, version: int) -> None:
     (state.withColumn("version", F.lit(version).cast("long"))
+     .repartition("bucket")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("version").parquet(f"{table}/data"))
+     .partitionBy("version", "bucket").parquet(f"{table}/data"))
