@@ -199,14 +199,17 @@ def impute_median_approx(df: DataFrame, col: str, suffix: str = "_imputed",
     return _impute(df, col, fill, suffix)
 
 
-def dedupe_by_key(df: DataFrame, keys: list[str], order_by: list[Column] | None = None) -> DataFrame:
-    """One row per key.  With ``order_by`` the first row in that order is kept
-    (an aggregate, so a hot key is reduced map-side); without, any row."""
+def dedupe_by_key(df: DataFrame, keys: list[str], order_by: list[str] | None = None,
+                  descending: bool = False) -> DataFrame:
+    """One row per key.  With ``order_by`` the first row in that order (or the
+    last, with ``descending``) is kept, as an aggregate, so a hot key is
+    reduced inside each map task; without it, any row."""
     if not order_by:
         return df.dropDuplicates(keys)
     row = F.struct(*[_q(c) for c in df.columns])
-    return (df.groupBy(*keys).agg(F.min_by(row, F.struct(*order_by)).alias("_row"))
-            .select("_row.*"))
+    order = F.struct(*[_q(c) for c in order_by])
+    pick = F.max_by(row, order) if descending else F.min_by(row, order)
+    return df.groupBy(*keys).agg(pick.alias("_row")).select("_row.*")
 
 
 def trim_outliers(df: DataFrame, col: str, lo: float = 0.01, hi: float = 0.99,
