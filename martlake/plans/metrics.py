@@ -10,10 +10,10 @@ into a partial group limit before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martlake.functions.numeric import cents, half_up_mean, money_sum
+from martlake.functions.numeric import MONEY, cents, half_up_mean, money_sum
 from martlake.plans.facts import facts_from_extracts, over_facts
 
 
@@ -32,17 +32,40 @@ def seller_review_score(facts: DataFrame) -> DataFrame:
     return facts.groupBy("seller_id").agg(F.avg("review_score").alias("avg_review_score"))
 
 
+def _per_order(facts: DataFrame, key: str) -> DataFrame:
+    """Facts reduced to one row per (key, order) with the sums later steps need.
+
+    Counting distinct orders then needs no second, distinct-aware pass over
+    the facts: the second aggregate simply counts these rows.
+    """
+    price = F.col("price").cast(MONEY)
+    return facts.groupBy(key, "order_id").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.sum(price).alias("_sum"),
+        F.sum(price * price).alias("_sum_sq"),
+        F.count("price").alias("_priced"),
+        F.sum("review_score").alias("_review_sum"),
+        F.count("review_score").alias("_reviewed"))
+
+
+def _sample_stddev(n: str, total: str, squares: str) -> Column:
+    """Sample standard deviation from exact decimal sums; NULL below two values."""
+    n_, s_, q_ = F.col(n).cast("decimal(38,0)"), F.col(total), F.col(squares)
+    variance = (n_ * q_ - s_ * s_) / (n_ * (n_ - F.lit(1)))
+    return F.when(F.col(n) > 1, F.sqrt(F.greatest(variance.cast("double"), F.lit(0.0))))
+
+
 def customer_spending(facts: DataFrame) -> DataFrame:
     """Per buyer: lines, distinct orders, total spent, mean item price and mean
     order value (both rounded half up to the cent); biggest spenders first."""
-    agg = facts.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("line_count"),
-        F.count_distinct("order_id").alias("order_count"),
-        money_sum("price").alias("total_spent"),
-        F.sum(cents("price")).alias("_cents"),
-        F.count("price").alias("_priced"))
-    return (agg.select(
-        "customer_id", "line_count", "order_count", "total_spent",
+    agg = (_per_order(facts, "customer_id").groupBy("customer_id").agg(
+        F.sum("_lines").alias("line_count"),
+        F.count(F.lit(1)).alias("order_count"),
+        F.sum("_sum").alias("_total"),
+        F.sum("_priced").alias("_priced")))
+    total_cents = (F.col("_total") * 100).cast("long")
+    return (agg.withColumn("_cents", total_cents).select(
+        "customer_id", "line_count", "order_count", F.col("_total").cast("double").alias("total_spent"),
         half_up_mean("_cents", "_priced").alias("avg_item_price"),
         half_up_mean("_cents", "order_count").alias("avg_order_value"))
         .orderBy(F.desc_nulls_last("total_spent"), "customer_id"))
@@ -50,13 +73,23 @@ def customer_spending(facts: DataFrame) -> DataFrame:
 
 def seller_performance(facts: DataFrame) -> DataFrame:
     """Per seller: lines, distinct orders, revenue, mean review score and the
-    sample deviation of price (both to 2 places); highest revenue first."""
-    return (facts.groupBy("seller_id").agg(
-        F.count(F.lit(1)).alias("line_count"),
-        F.count_distinct("order_id").alias("order_count"),
-        money_sum("price").alias("revenue"),
-        F.round(F.avg("review_score"), 2).alias("avg_review_score"),
-        F.round(F.stddev_samp("price"), 2).alias("price_stddev"))
+    sample deviation of price (both to 2 places); highest revenue first.
+
+    Facts are first reduced per (seller, order), then per seller; the price
+    deviation comes from exact decimal sums of prices and their squares.
+    """
+    agg = (_per_order(facts, "seller_id").groupBy("seller_id").agg(
+        F.sum("_lines").alias("line_count"),
+        F.count(F.lit(1)).alias("order_count"),
+        F.sum("_sum").alias("_total"),
+        F.sum("_sum_sq").alias("_squares"),
+        F.sum("_priced").alias("_priced"),
+        F.sum("_review_sum").alias("_review_sum"),
+        F.sum("_reviewed").alias("_reviewed")))
+    return (agg.select(
+        "seller_id", "line_count", "order_count", F.col("_total").cast("double").alias("revenue"),
+        F.round(F.col("_review_sum") / F.col("_reviewed"), 2).alias("avg_review_score"),
+        F.round(_sample_stddev("_priced", "_total", "_squares"), 2).alias("price_stddev"))
         .orderBy(F.desc_nulls_last("revenue"), "seller_id"))
 
 
