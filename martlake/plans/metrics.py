@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from martlake.functions.numeric import MONEY, cents, half_up_mean, money_sum
 from martlake.plans.facts import facts_from_extracts, over_facts
+from martlake.sources.extracts import Extracts
 
 
 def seller_revenue(facts: DataFrame) -> DataFrame:
@@ -205,6 +206,42 @@ def top_n_dense_rank(facts: DataFrame, by: str = "seller_id", order: str = "pric
             .withColumn("dense_rank", F.dense_rank().over(w)).where(F.col("dense_rank") <= n))
 
 
+def category_revenue(facts: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Per product category (with its English name, NULL when the lookup lacks
+    it): fact rows, revenue and distinct sellers; highest revenue first."""
+    names = lookup.select("product_category_name", "product_category_name_english")
+    per_seller = (facts.groupBy("product_category_name", "seller_id")
+                  .agg(F.count(F.lit(1)).alias("_lines"), F.sum(F.col("price").cast(MONEY)).alias("_sum")))
+    agg = per_seller.groupBy("product_category_name").agg(
+        F.sum("_lines").alias("line_count"), F.sum("_sum").cast("double").alias("revenue"),
+        F.count(F.lit(1)).alias("sellers"))
+    return (agg.join(F.broadcast(names), "product_category_name", "left")
+            .select("product_category_name", "product_category_name_english", "line_count",
+                    "revenue", "sellers")
+            .orderBy(F.desc_nulls_last("revenue"), F.asc_nulls_first("product_category_name")))
+
+
+def monthly_sales(facts: DataFrame) -> DataFrame:
+    """Per purchase year and month: distinct orders, fact rows, revenue and
+    the mean order value rounded half up to the cent; in time order."""
+    per_order = (facts.groupBy(F.year("order_purchase_timestamp").alias("year"),
+                               F.month("order_purchase_timestamp").alias("month"), "order_id")
+                 .agg(F.count(F.lit(1)).alias("_lines"), F.sum(F.col("price").cast(MONEY)).alias("_sum")))
+    agg = per_order.groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("order_count"), F.sum("_lines").alias("line_count"),
+        F.sum("_sum").alias("_total"))
+    return (agg.withColumn("_cents", (F.col("_total") * 100).cast("long"))
+            .select("year", "month", "order_count", "line_count",
+                    F.col("_total").cast("double").alias("revenue"),
+                    half_up_mean("_cents", "order_count").alias("avg_order_value"))
+            .orderBy("year", "month"))
+
+
+def run_category_revenue(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue per product category of the extracts in ``base``."""
+    return category_revenue(facts_from_extracts(spark, base), Extracts(spark, base).category_names)
+
+
 def _on_facts(metric):
     def job(spark: SparkSession, base: str) -> DataFrame:
         return metric(facts_from_extracts(spark, base))
@@ -227,6 +264,7 @@ run_top_customers = _on_facts(top_customers)
 run_top_products = _on_facts(top_products)
 run_seller_top_lines_rank = _on_facts(top_n_rank)
 run_seller_top_lines_dense_rank = _on_facts(top_n_dense_rank)
+run_monthly_sales = _on_facts(monthly_sales)
 
 
 # DuckDB statements of the metrics over a view named order_facts (the item-grain
@@ -346,3 +384,25 @@ SELECT * FROM (
            AS dense_rank
   FROM order_facts) WHERE dense_rank <= 5
 """)
+
+CATEGORY_REVENUE_SQL = over_facts("""
+SELECT f.product_category_name, c.product_category_name_english, count(*) AS line_count,
+       CAST(sum(CAST(f.price AS DECIMAL(18,2))) AS DOUBLE) AS revenue,
+       count(DISTINCT f.seller_id) AS sellers
+FROM order_facts f LEFT JOIN category_names c USING (product_category_name)
+GROUP BY f.product_category_name, c.product_category_name_english
+""")
+
+MONTHLY_SALES_SQL = over_facts("""
+WITH m AS (
+  SELECT CAST(year(order_purchase_timestamp) AS INTEGER) AS year,
+         CAST(month(order_purchase_timestamp) AS INTEGER) AS month,
+         count(DISTINCT order_id) AS order_count, count(*) AS line_count,
+         sum(CAST(price AS DECIMAL(18,2))) AS total
+  FROM order_facts GROUP BY 1, 2)
+SELECT year, month, order_count, line_count, CAST(total AS DOUBLE) AS revenue,
+       CASE WHEN order_count > 0 THEN
+         sign(CAST(total * 100 AS BIGINT)) * ((2 * abs(CAST(total * 100 AS BIGINT)) + order_count)
+           // (2 * order_count)) / 100.0 END AS avg_order_value
+FROM m
+""")
