@@ -105,6 +105,7 @@ CASES = {
     "cleaning_job": (cleaning.run_cleaning_job, cleaning.CLEANING_JOB_SQL),
     "order_details": (cleaning.run_order_details, cleaning.ORDER_DETAILS_SQL),
     "db_table_replace": (cleaning.run_db_table_replace, cleaning.DB_TABLE_REPLACE_SQL),
+    "customer_publish": (customer_topic.run_customer_publish, customer_topic.CUSTOMER_PUBLISH_SQL),
     "customer_stream_ingest": (customer_topic.run_customer_stream_ingest,
                                customer_topic.CUSTOMER_STREAM_INGEST_SQL),
     "customer_stream_upsert": (customer_topic.run_customer_stream_upsert,
