@@ -98,23 +98,24 @@ def product_popularity(facts: DataFrame) -> DataFrame:
     """Per product: sales count, revenue, mean and deviation of price, every
     seller of its lines (sorted, repeats kept) and the distinct sellers.
 
-    Seller lists are built from (product, seller) counts, so the collect runs
-    over distinct pairs rather than over lines.
+    One aggregate per (product, seller) carries counts and exact decimal sums;
+    the per-product step adds them up and collects the (seller, count) pairs,
+    so the collect runs over distinct pairs rather than over lines.
     """
-    stats = facts.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("sales_count"),
-        money_sum("price").alias("revenue"),
-        F.sum(cents("price")).alias("_cents"),
-        F.count("price").alias("_priced"),
-        F.round(F.stddev_samp("price"), 2).alias("price_stddev"))
-    pairs = (facts.groupBy("product_id", "seller_id").agg(F.count(F.lit(1)).alias("_n"))
-             .groupBy("product_id")
-             .agg(F.sort_array(F.collect_list(F.struct("seller_id", "_n"))).alias("_pairs")))
+    price = F.col("price").cast(MONEY)
+    pairs = facts.groupBy("product_id", "seller_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(price).alias("_sum"),
+        F.sum(price * price).alias("_sq"), F.count("price").alias("_priced"))
+    per_product = pairs.groupBy("product_id").agg(
+        F.sum("_n").alias("sales_count"), F.sum("_sum").alias("_total"),
+        F.sum("_sq").alias("_squares"), F.sum("_priced").alias("_priced"),
+        F.sort_array(F.collect_list(F.struct("seller_id", "_n"))).alias("_pairs"))
     sellers = F.flatten(F.transform("_pairs", lambda p: F.array_repeat(p["seller_id"], p["_n"].cast("int"))))
     distinct_sellers = F.transform("_pairs", lambda p: p["seller_id"])
-    return (stats.join(pairs, "product_id")
-            .select("product_id", "sales_count", "revenue",
-                    half_up_mean("_cents", "_priced").alias("avg_price"), "price_stddev",
+    return (per_product.withColumn("_cents", (F.col("_total") * 100).cast("long"))
+            .select("product_id", "sales_count", F.col("_total").cast("double").alias("revenue"),
+                    half_up_mean("_cents", "_priced").alias("avg_price"),
+                    F.round(_sample_stddev("_priced", "_total", "_squares"), 2).alias("price_stddev"),
                     sellers.alias("sellers"), distinct_sellers.alias("distinct_sellers"))
             .orderBy(F.desc("sales_count"), "product_id"))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from martlake.plans import (api_loads, cleaning, customer_exports, customer_topic, facts,
@@ -115,12 +117,21 @@ CASES = {
 }
 
 
+FOLDERS = ["sf0.01", "odd"]
+
+
 @pytest.fixture(scope="module")
-def con(sf001):
-    return duck(sf001)
+def connections(data_root):
+    return {}
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_duckdb(spark, sf001, con, name):
+def test_matches_duckdb(spark, data_root, connections, folder, name):
+    path = os.path.join(data_root, folder)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {folder} tables")
+    if folder not in connections:
+        connections[folder] = duck(path)
     job, sql = CASES[name]
-    assert_same(job(spark, sf001), con, sql)
+    assert_same(job(spark, path), connections[folder], sql)
