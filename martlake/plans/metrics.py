@@ -33,20 +33,19 @@ def seller_review_score(facts: DataFrame) -> DataFrame:
     return facts.groupBy("seller_id").agg(F.avg("review_score").alias("avg_review_score"))
 
 
-def _per_order(facts: DataFrame, key: str) -> DataFrame:
+def _per_order(facts: DataFrame, key: str, reviews: bool = False) -> DataFrame:
     """Facts reduced to one row per (key, order) with the sums later steps need.
 
     Counting distinct orders then needs no second, distinct-aware pass over
     the facts: the second aggregate simply counts these rows.
     """
     price = F.col("price").cast(MONEY)
-    return facts.groupBy(key, "order_id").agg(
-        F.count(F.lit(1)).alias("_lines"),
-        F.sum(price).alias("_sum"),
-        F.sum(price * price).alias("_sum_sq"),
-        F.count("price").alias("_priced"),
-        F.sum("review_score").alias("_review_sum"),
-        F.count("review_score").alias("_reviewed"))
+    sums = [F.count(F.lit(1)).alias("_lines"), F.sum(price).alias("_sum"),
+            F.sum(price * price).alias("_sum_sq"), F.count("price").alias("_priced")]
+    if reviews:
+        sums += [F.sum("review_score").alias("_review_sum"),
+                 F.count("review_score").alias("_reviewed")]
+    return facts.groupBy(key, "order_id").agg(*sums)
 
 
 def _sample_stddev(n: str, total: str, squares: str) -> Column:
@@ -79,7 +78,7 @@ def seller_performance(facts: DataFrame) -> DataFrame:
     Facts are first reduced per (seller, order), then per seller; the price
     deviation comes from exact decimal sums of prices and their squares.
     """
-    agg = (_per_order(facts, "seller_id").groupBy("seller_id").agg(
+    agg = (_per_order(facts, "seller_id", reviews=True).groupBy("seller_id").agg(
         F.sum("_lines").alias("line_count"),
         F.count(F.lit(1)).alias("order_count"),
         F.sum("_sum").alias("_total"),

@@ -248,3 +248,25 @@ def test_exact_quantiles_match_brute_force(spark, accuracy):
     want = [next(v for v in data if sum(1 for d in data if d <= v) * 100 >= round(p * 100) * n)
             for p in probs]
     assert got == want
+
+
+def test_line_seller_broadcast_moves_no_lines(spark, sf001):
+    from martlake.plans.join_strategies import run_lines_with_sellers_broadcast
+    plan = plan_text(run_lines_with_sellers_broadcast(spark, sf001))
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_hot_seller_rows_spread_over_tasks(spark):
+    lines = spark.createDataFrame([(f"o{i}", 1, "hot", float(i)) for i in range(400)]
+                                  + [(f"c{i}", 1, f"s{i}", 1.0) for i in range(40)],
+                                  "order_id string, order_item_id int, seller_id string, price double")
+    sellers = spark.createDataFrame([("hot", "A", "X")] + [(f"s{i}", "B", "Y") for i in range(40)],
+                                    "seller_id string, seller_city string, seller_state string")
+    joined = joins.skew_join(lines.hint("merge"), sellers.hint("merge"), "seller_id", salts=8, share=0.1)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = (joined.where("seller_id = 'hot'").select(F.spark_partition_id().alias("p"))
+                 .distinct().count())
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert joined.count() == 440 and tasks > 1
