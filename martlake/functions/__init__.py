@@ -1,0 +1 @@
+"""Column functions: dates, features, money, JSON fields, text and customer line parsing."""

@@ -1,0 +1 @@
+"""DataFrame operators: relational steps, profiling and cleaning, grouping, joins, catalog and user functions."""

@@ -85,7 +85,8 @@ def build_lake(spark: SparkSession, sources: dict[str, DataFrame], lake: str,
                            b["products"], b["merchants"], b["category_names"])
     silver.write.mode("overwrite").parquet(silver_path)
 
-    gold_all, gold_delivered = gold_views(spark, gold_schema, silver_path)
+    gold_all, gold_delivered = gold_views(spark, gold_schema, silver_path,
+                                          location=f"{lake}/gold/{gold_schema}.db")
     export_path = f"{lake}/gold/orders_delivered"
     gold_export(spark, gold_delivered, f"{gold_schema}.orders_delivered_export", export_path)
     return {"silver": silver_path, "gold_all": gold_all, "gold_delivered": gold_delivered,

@@ -8,6 +8,7 @@ output when an executor goes away.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,11 +47,16 @@ def apply_adaptive(spark: SparkSession) -> None:
 def work_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session names none: a job must not guess a folder.
+    When the session names none and runs in local mode, where every executor
+    thread shares the machine's disk, a new temporary folder is made and set
+    as the checkpoint folder.  On a cluster a missing setting is an error: a
+    job must not guess a folder.
     """
-    folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not folder and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="martlake-"))
+        folder = sc.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder all executors share")

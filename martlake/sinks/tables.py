@@ -139,10 +139,11 @@ def jdbc_scan(spark: SparkSession, url: str, table: str, split_column: str | Non
 
 
 def gold_views(spark: SparkSession, schema: str, silver_path: str, status_col: str = "order_status",
-               status: str = "delivered") -> tuple[str, str]:
-    """Create ``schema`` with two lasting views over a silver Parquet folder:
-    every row, and the rows whose ``status_col`` is exactly ``status``."""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+               status: str = "delivered", location: str | None = None) -> tuple[str, str]:
+    """Create ``schema`` (at ``location`` when given) with two lasting views over
+    a silver Parquet folder: every row, and the rows whose ``status_col`` is
+    exactly ``status``."""
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}{_location(location)}")
     all_rows, selected = f"{schema}.orders_all", f"{schema}.orders_{status}"
     spark.sql(f"CREATE OR REPLACE VIEW {all_rows} AS SELECT * FROM parquet.`{silver_path}`")
     spark.sql(f"CREATE OR REPLACE VIEW {selected} AS SELECT * FROM {all_rows} "

@@ -1,0 +1 @@
+"""Keyed message topics: encode, publish, consume and merge customer records."""
