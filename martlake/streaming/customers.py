@@ -58,7 +58,8 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def ingest_customer_stream(spark: SparkSession, source: str, out: str,
                            max_files_per_trigger: int | None = None,
-                           file_pattern: str | None = None) -> dict[str, str]:
+                           file_pattern: str | None = None, transport: str = "files",
+                           options: dict[str, str] | None = None) -> dict[str, str]:
     """Consume the topic from the earliest message to what is available now.
 
     Good records go to ``out/records``, rejected messages with their raw value
@@ -78,8 +79,8 @@ def ingest_customer_stream(spark: SparkSession, source: str, out: str,
         finally:
             decoded.unpersist()
 
-    stream = read_topic(spark, source, EVENT_SCHEMA, max_files_per_trigger=max_files_per_trigger,
-                        file_pattern=file_pattern)
+    stream = read_topic(spark, source, EVENT_SCHEMA, transport, options,
+                        max_files_per_trigger=max_files_per_trigger, file_pattern=file_pattern)
     query = (stream.writeStream.foreachBatch(write)
              .option("checkpointLocation", paths["checkpoint"])
              .trigger(availableNow=True).start())
@@ -118,7 +119,9 @@ def current_state(spark: SparkSession, table_path: str) -> DataFrame:
 
 def upsert_customer_stream(spark: SparkSession, source: str, out: str,
                            max_files_per_trigger: int | None = None,
-                           file_pattern: str | None = None, buckets: int = 64) -> str:
+                           file_pattern: str | None = None, buckets: int = 64,
+                           transport: str = "files",
+                           options: dict[str, str] | None = None) -> str:
     """Merge the topic into a table with one row per customer.
 
     The table is split into ``buckets`` by a hash of ``customer_id`` and kept
@@ -153,8 +156,8 @@ def upsert_customer_stream(spark: SparkSession, source: str, out: str,
         (spark.createDataFrame([(batch_id, b) for b in touched], "version long, bucket int")
          .coalesce(1).write.mode("append").parquet(f"{table}/_commits"))
 
-    stream = read_topic(spark, source, EVENT_SCHEMA, max_files_per_trigger=max_files_per_trigger,
-                        file_pattern=file_pattern)
+    stream = read_topic(spark, source, EVENT_SCHEMA, transport, options,
+                        max_files_per_trigger=max_files_per_trigger, file_pattern=file_pattern)
     query = (stream.writeStream.foreachBatch(write)
              .option("checkpointLocation", f"{out}/checkpoint")
              .trigger(availableNow=True).start())

@@ -50,14 +50,16 @@ def read_topic(spark: SparkSession, source: str, schema: str | None = None,
                transport: str = "files", options: dict[str, str] | None = None,
                max_files_per_trigger: int | None = None,
                file_pattern: str | None = None) -> DataFrame:
-    """A stream over a topic from its earliest message.
+    """A stream of events over a topic from its earliest message.
 
-    With the file transport ``source`` is a folder; ``file_pattern`` keeps
-    only the files whose names match it.
+    With the file transport ``source`` is a folder of event files;
+    ``file_pattern`` keeps only the files whose names match it.  With Kafka
+    ``source`` is the topic name and ``options`` hold the connection settings.
     """
     if transport == "kafka":
-        return (spark.readStream.format("kafka").options(**(options or {}))
-                .option("subscribe", source).option("startingOffsets", "earliest").load())
+        return kafka_events(spark.readStream.format("kafka").options(**(options or {}))
+                            .option("subscribe", source).option("startingOffsets", "earliest")
+                            .load())
     reader = spark.readStream
     if schema:
         reader = reader.schema(schema)
@@ -68,6 +70,16 @@ def read_topic(spark: SparkSession, source: str, schema: str | None = None,
     return reader.parquet(source)
 
 
+def kafka_events(messages: DataFrame) -> DataFrame:
+    """Kafka source rows in the event layout the customer jobs read
+    (``msg_id`` is a hash of topic, partition and offset, unique per message)."""
+    return messages.select(
+        F.xxhash64("topic", "partition", "offset").alias("msg_id"), "topic",
+        F.col("partition").alias("msg_partition"), F.col("offset").alias("msg_offset"),
+        F.col("key").alias("msg_key"), F.col("value").alias("msg_value"),
+        F.col("timestamp").cast("timestamp_ntz").alias("msg_timestamp"))
+
+
 def json_object_text(value: Column) -> Column:
     """The message value as text when it is a JSON object, else NULL."""
     text = value.cast("string")

@@ -74,3 +74,15 @@ def test_upsert_keeps_latest_whatever_the_batches(spark, tmp_path):
         got = {r["customer_id"]: (r["updated_at"], r["msg_id"]) for r in state.collect()}
         assert got == expected
         assert state.groupBy("customer_id").count().where(F.col("count") > 1).count() == 0
+
+
+def test_kafka_rows_map_to_events(spark):
+    from martlake.streaming.messages import kafka_events
+    # made-up broker rows in the Kafka source layout
+    rows = spark.createDataFrame(
+        [(b"1", b'{"customer_id": 1}', "customers", 0, 5, T0, 0)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, "
+        "timestampType int")
+    (event,) = kafka_events(rows).collect()
+    assert event["msg_offset"] == 5 and event["msg_key"] == bytearray(b"1")
+    assert decode_messages(kafka_events(rows)).first()["good"]
