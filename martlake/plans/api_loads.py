@@ -83,6 +83,7 @@ def crew_roster_fanout(responses: DataFrame) -> DataFrame:
 
 
 def run_media_date_parse(spark: SparkSession, base: str) -> DataFrame:
+    """Parsed dates of every API response with a date field."""
     return media_date_parse(Extracts(spark, base).api_records)
 
 
@@ -93,6 +94,7 @@ def run_api_media_load(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_crew_roster_fanout(spark: SparkSession, base: str) -> DataFrame:
+    """One row per person of each successful crew-roster response."""
     return crew_roster_fanout(Extracts(spark, base).api_records)
 
 

@@ -194,26 +194,32 @@ def _lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_customer_lines_parse(spark: SparkSession, base: str) -> DataFrame:
+    """Every non-header export line parsed by position into typed fields."""
     return customer_lines_parse(_lines(spark, base))
 
 
 def run_customers_per_city(spark: SparkSession, base: str) -> DataFrame:
+    """Export lines per exact city text."""
     return customers_per_city(_lines(spark, base))
 
 
 def run_active_customers_per_state(spark: SparkSession, base: str) -> DataFrame:
+    """Export lines flagged exactly 'True' per exact state text."""
     return active_customers_per_state(_lines(spark, base))
 
 
 def run_distinct_active_cities(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct cities of export lines flagged exactly 'True'."""
     return distinct_active_cities(_lines(spark, base))
 
 
 def run_matching_key_count(spark: SparkSession, base: str, text: str = "Dunmoor") -> DataFrame:
+    """Lines containing ``text`` and their distinct first fields."""
     return matching_key_count(_lines(spark, base), text)
 
 
 def run_largest_lines(spark: SparkSession, base: str) -> DataFrame:
+    """The five greatest export lines in binary order."""
     return largest_lines(_lines(spark, base))
 
 

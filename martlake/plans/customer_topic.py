@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martlake.session import fresh_dir
+from martlake.session import fresh_dir, unique_name
 from martlake.sources.extracts import Extracts
 from martlake.streaming import customers
 
@@ -25,14 +25,16 @@ def run_customer_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Consume the customer topic into a records table; returns the good records."""
     paths = customers.ingest_customer_stream(spark, base, fresh_dir(spark, "customer-ingest"),
                                              file_pattern="order_events.parquet")
-    return customers.read_ingested(spark, paths["records"])
+    table = customers.register_records_table(spark, unique_name("customer_records"),
+                                             paths["records"])
+    return spark.table(table).select(*customers.INGEST_COLUMNS)
 
 
 def run_customer_stream_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Merge the customer topic into a current-state table; returns its latest version."""
     table = customers.upsert_customer_stream(spark, base, fresh_dir(spark, "customer-state"),
                                              file_pattern="order_events.parquet")
-    return customers.current_state(spark, table)
+    return spark.table(customers.register_state_view(spark, unique_name("customer_state"), table))
 
 
 # DuckDB statements of the jobs above, used as test oracles.

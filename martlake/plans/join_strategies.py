@@ -65,16 +65,19 @@ def bucketed_lines_with_orders(spark: SparkSession, line_table: str,
 
 
 def run_lines_with_sellers_broadcast(spark: SparkSession, base: str) -> DataFrame:
+    """Order lines with their seller's city and state; sellers broadcast."""
     x = Extracts(spark, base)
     return lines_with_sellers(x.order_lines, x.merchants, "broadcast")
 
 
 def run_hot_seller_skew_join(spark: SparkSession, base: str) -> DataFrame:
+    """Order lines with their seller's city and state; hot sellers salted."""
     x = Extracts(spark, base)
     return lines_with_sellers(x.order_lines, x.merchants, "skew")
 
 
 def run_lines_orders_merge_join(spark: SparkSession, base: str) -> DataFrame:
+    """Order lines with their order's status and purchase time, by sort-merge join."""
     x = Extracts(spark, base)
     return lines_with_orders(x.order_lines, x.shop_orders)
 

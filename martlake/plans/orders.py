@@ -121,64 +121,79 @@ def zip_prefix_centroids(geo: DataFrame) -> DataFrame:
 
 
 def run_order_status_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Order rows per exact status text, largest first."""
     return order_status_counts(Extracts(spark, base).shop_orders)
 
 
 def run_distinct_order_statuses(spark: SparkSession, base: str) -> DataFrame:
+    """The distinct order status texts."""
     return distinct_order_statuses(Extracts(spark, base).shop_orders)
 
 
 def run_duplicate_order_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Order ids found in more than one order row, with their counts."""
     return duplicate_order_ids(Extracts(spark, base).shop_orders)
 
 
 def run_status_flags(spark: SparkSession, base: str) -> DataFrame:
+    """0/1 delivered and cancelled flags per order row."""
     return order_status_flags(Extracts(spark, base).shop_orders)
 
 
 def run_purchase_time_features(spark: SparkSession, base: str) -> DataFrame:
+    """Date parts, hour and day type of each order's purchase time."""
     return purchase_time_features(Extracts(spark, base).shop_orders)
 
 
 def run_delivery_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Delivery, estimate and delay measures per distinct order row."""
     return order_delivery_metrics(Extracts(spark, base).shop_orders)
 
 
 def run_slowest_dispatch(spark: SparkSession, base: str) -> DataFrame:
+    """The 10 distinct order rows with the most days to carrier hand-over."""
     return slowest_dispatch(Extracts(spark, base).shop_orders)
 
 
 def run_latest_orders(spark: SparkSession, base: str) -> DataFrame:
+    """The 5 distinct order rows with the latest purchase time."""
     return latest_orders(Extracts(spark, base).shop_orders)
 
 
 def run_order_payment_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Exact total paid per order; NULL for an order with no payment."""
     x = Extracts(spark, base)
     return order_payment_totals(x.shop_orders, x.order_payments)
 
 
 def run_line_revenue(spark: SparkSession, base: str) -> DataFrame:
+    """Price plus freight per order line row."""
     return line_revenue(Extracts(spark, base).order_lines)
 
 
 def run_order_product_lists(spark: SparkSession, base: str) -> DataFrame:
+    """Per order, its sorted product ids and line count."""
     return order_product_lists(Extracts(spark, base).order_lines)
 
 
 def run_product_sales_top20(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 products with the highest summed line price."""
     return product_sales_top(Extracts(spark, base).order_lines, 20)
 
 
 def run_product_size_category(spark: SparkSession, base: str) -> DataFrame:
+    """Size class of each product by weight."""
     return product_size_category(Extracts(spark, base).products)
 
 
 def run_translate_category(spark: SparkSession, base: str) -> DataFrame:
+    """Each product with its English category name."""
     x = Extracts(spark, base)
     return translate_category(x.products, x.category_names)
 
 
 def run_zip_prefix_centroids(spark: SparkSession, base: str) -> DataFrame:
+    """Mean coordinates and point count per zip prefix."""
     return zip_prefix_centroids(Extracts(spark, base).geo_points)
 
 

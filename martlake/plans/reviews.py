@@ -20,10 +20,12 @@ def review_text_search(reviews: DataFrame, text: str = "entrega") -> DataFrame:
 
 
 def run_review_word_count(spark: SparkSession, base: str) -> DataFrame:
+    """Token counts of review messages split at single spaces."""
     return review_word_count(Extracts(spark, base).order_reviews)
 
 
 def run_review_text_search(spark: SparkSession, base: str, text: str = "entrega") -> DataFrame:
+    """Number of review messages containing ``text``."""
     return review_text_search(Extracts(spark, base).order_reviews, text)
 
 

@@ -25,6 +25,7 @@ def seller_price_fold(lines: DataFrame, fn=operator.add) -> DataFrame:
 
 
 def run_user_row_function(spark: SparkSession, base: str) -> DataFrame:
+    """Each seller's line prices in cents folded by addition, through a user function."""
     return seller_price_fold(Extracts(spark, base).order_lines)
 
 

@@ -89,9 +89,30 @@ def ingest_customer_stream(spark: SparkSession, source: str, out: str,
 
 
 def read_ingested(spark: SparkSession, records: str) -> DataFrame:
+    """The good records written by ``ingest_customer_stream``."""
     return spark.read.parquet(records).select(*INGEST_COLUMNS)
 
 
+def register_records_table(spark: SparkSession, name: str, records: str) -> str:
+    """A catalog table over the ingested records folder (files stay where they are);
+    its batch partitions are registered, and a later call picks up new ones."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{records}'")
+    spark.sql(f"MSCK REPAIR TABLE {name}")
+    return name
+
+
+def register_state_view(spark: SparkSession, name: str, table_path: str) -> str:
+    """A lasting view with the latest committed version of every state bucket,
+    one row per customer."""
+    columns = ", ".join(f"d.{c}" for c in STATE_COLUMNS)
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} "
+        f"FROM parquet.`{table_path}/data` d JOIN "
+        f"(SELECT bucket, max(version) AS version FROM parquet.`{table_path}/_commits` "
+        f"GROUP BY bucket) c ON d.bucket = c.bucket AND d.version = c.version")
+    return name
+
+
 # ---------------------------------------------------------------- current state
 
 def latest_per_customer(records: DataFrame) -> DataFrame:
