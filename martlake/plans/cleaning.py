@@ -109,6 +109,7 @@ def run_cleaning_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_order_details(spark: SparkSession, base: str) -> DataFrame:
+    """Orders left-joined to their distinct lines, distinct payments and buyer."""
     x = Extracts(spark, base)
     return order_details(x.shop_orders, x.order_lines, x.order_payments, x.buyers)
 

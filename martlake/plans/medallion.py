@@ -123,6 +123,7 @@ def category_document_roundtrip(spark: SparkSession, lookup: DataFrame,
 
 
 def run_category_document_roundtrip(spark: SparkSession, base: str) -> DataFrame:
+    """The category lookup written as documents under the work folder and read back without ids."""
     return category_document_roundtrip(spark, Extracts(spark, base).category_names,
                                        fresh_dir(spark, "category-docs"))
 

@@ -91,11 +91,13 @@ def run_serving_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_delivered_csv_export(spark: SparkSession, base: str) -> DataFrame:
+    """Delivered fact rows as one pipe-delimited CSV file under the work folder, read back."""
     return delivered_csv_export(spark, facts_from_extracts(spark, base),
                                 fresh_dir(spark, "delivered-csv"))
 
 
 def run_fact_partitioned_write(spark: SparkSession, base: str) -> DataFrame:
+    """Facts written as Parquet by purchase year and month under the work folder, read back."""
     return fact_partitioned_write(spark, facts_from_extracts(spark, base),
                                   fresh_dir(spark, "facts-by-month"))
 
