@@ -38,6 +38,31 @@ def build_session(master: str | None = None, app_name: str = "martlake",
     return builder.getOrCreate()
 
 
+def scale_settings(input_bytes: int, total_cores: int,
+                   target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Settings sized for a job reading ``input_bytes`` on ``total_cores`` cores.
+
+    Scan splits and shuffle partitions aim at ``target_partition_bytes`` each,
+    so a task's data fits in executor memory without spilling; the shuffle
+    partition count is at least twice the cores, and adaptive execution
+    coalesces small partitions and splits skewed ones at run time.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+        **ADAPTIVE_SETTINGS,
+    }
+
+
+def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Set runtime SQL settings on the session."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+
+
 def apply_adaptive(spark: SparkSession) -> None:
     """Turn on adaptive execution for the current session."""
     for key, value in ADAPTIVE_SETTINGS.items():

@@ -270,3 +270,12 @@ def test_hot_seller_rows_spread_over_tasks(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert joined.count() == 440 and tasks > 1
+
+
+def test_scale_settings_size_partitions():
+    from martlake.session import scale_settings
+    big = scale_settings(100 * 1024 ** 4, 8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    small = scale_settings(10 * 1024 ** 2, 8)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert small["spark.sql.adaptive.skewJoin.enabled"] == "true"
