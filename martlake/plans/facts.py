@@ -10,9 +10,10 @@ so a repeated key can never multiply sums or counts:
   count and the first payment type per order, geo points the mean
   coordinates per zip prefix.
 
-The joins run order-level first (orders with buyers and coordinates), then
-bring in the lines, reviews and payments on ``order_id`` (one shuffle key for
-all of them), and last the product and seller dimensions.  Join strategies
+The joins run at order grain first (orders with buyers, coordinates, review
+and payment summaries, all one row per order), then bring in the
+de-duplicated lines on ``order_id``, and last the product and seller
+dimensions.  Join strategies
 are left to Spark: a side is broadcast only when its size is known to be
 under the broadcast threshold, from file statistics at planning or from the
 materialized shuffle under adaptive execution, which also splits skewed
@@ -114,17 +115,21 @@ def order_facts(orders: DataFrame, lines: DataFrame, products: DataFrame, seller
     centroids = zip_centroids(geo).select(
         F.col("zip_prefix").alias("customer_zip_code_prefix"), "geo_lat", "geo_lng")
 
-    # Order level: every order with its buyer and the buyer's coordinates.
+    # Order level, one row per order: the order with its buyer, the buyer's
+    # coordinates, and the order's review and payment summaries.  Reviews and
+    # payments are already grouped by order_id, so they join without moving.
     order_level = (order_rows.join(buyer_rows, "customer_id", "inner")
-                   .join(centroids, "customer_zip_code_prefix", "left"))
-
-    # Line level on order_id: lines, reviews and payments share the key.
-    line_rows = lines.select("order_id", "order_item_id", "product_id", "seller_id",
-                             "price", "freight_value")
-    joined = (line_rows.join(order_level, "order_id", "inner")
-              .dropDuplicates(["order_id", "order_item_id"])
-              .join(order_review_scores(reviews), "order_id", "left")
-              .join(order_payment_summary(payments), "order_id", "left"))
+                   .join(centroids, "customer_zip_code_prefix", "left")
+                   .join(order_review_scores(reviews), "order_id", "left")
+                   .join(order_payment_summary(payments), "order_id", "left"))
+
+    # Line level: copies of a line collapse inside each map task before the
+    # shuffle, and nothing after the join needs order_id placement, so
+    # adaptive execution may split an order with very many lines.
+    line_rows = (lines.select("order_id", "order_item_id", "product_id", "seller_id",
+                              "price", "freight_value")
+                 .dropDuplicates(["order_id", "order_item_id"]))
+    joined = line_rows.join(order_level, "order_id", "inner")
 
     product_rows = products.select("product_id", "product_category_name")
     seller_keys = sellers.select("seller_id").distinct()

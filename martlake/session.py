@@ -13,12 +13,14 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Runtime SQL settings the jobs rely on: adaptive execution with skew-join
-# splitting and partition coalescing.
+# Runtime SQL settings the jobs rely on: adaptive execution with partition
+# coalescing and skew-join splitting, the latter even where a split partition
+# needs an extra shuffle afterwards.
 ADAPTIVE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 
