@@ -49,10 +49,19 @@ def _per_order(facts: DataFrame, key: str, reviews: bool = False) -> DataFrame:
 
 
 def _sample_stddev(n: str, total: str, squares: str) -> Column:
-    """Sample standard deviation from exact decimal sums; NULL below two values."""
+    """Sample standard deviation from decimal sums; NULL below two values.
+
+    The variance numerator ``n * sum(x^2) - sum(x)^2`` is exact in decimals;
+    should it exceed the decimal range, the double form of the same formula
+    is used instead of failing.
+    """
     n_, s_, q_ = F.col(n).cast("decimal(38,0)"), F.col(total), F.col(squares)
-    variance = (n_ * q_ - s_ * s_) / (n_ * (n_ - F.lit(1)))
-    return F.when(F.col(n) > 1, F.sqrt(F.greatest(variance.cast("double"), F.lit(0.0))))
+    exact = F.try_divide(F.try_subtract(F.try_multiply(n_, q_), F.try_multiply(s_, s_)),
+                         n_ * (n_ - F.lit(1)))
+    nd, sd, qd = F.col(n).cast("double"), F.col(total).cast("double"), F.col(squares).cast("double")
+    approx = (qd - sd * sd / nd) / (nd - F.lit(1.0))
+    variance = F.coalesce(exact.cast("double"), approx)
+    return F.when(F.col(n) > 1, F.sqrt(F.greatest(variance, F.lit(0.0))))
 
 
 def customer_spending(facts: DataFrame) -> DataFrame:

@@ -279,3 +279,15 @@ def test_scale_settings_size_partitions():
     small = scale_settings(10 * 1024 ** 2, 8)
     assert int(small["spark.sql.shuffle.partitions"]) == 16
     assert small["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_price_deviation_matches_sample_stddev(spark):
+    import statistics
+    prices = [0.85, 10.0, 10.0, 6928.08, None, 99.99]
+    df = spark.createDataFrame([("s", f"o{i}", i, p, 4.0) for i, p in enumerate(prices)],
+                               "seller_id string, order_id string, order_item_id int, price double, "
+                               "review_score double")
+    row = metrics.seller_performance(df).first()
+    assert row["price_stddev"] == round(statistics.stdev([p for p in prices if p is not None]), 2)
+    one = metrics.seller_performance(df.limit(1)).first()
+    assert one["price_stddev"] is None
