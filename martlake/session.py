@@ -79,11 +79,16 @@ def work_dir(spark: SparkSession) -> str:
     as the checkpoint folder.  On a cluster a missing setting is an error: a
     job must not guess a folder.
     """
-    sc = spark.sparkContext
-    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not folder and sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="martlake-"))
-        folder = sc.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is not None:
+        folder = sc.getCheckpointDir() or folder
+        if not folder and sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="martlake-"))
+            folder = sc.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder all executors share")
