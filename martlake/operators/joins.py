@@ -93,6 +93,16 @@ def sort_merge_join(left: DataFrame, right: DataFrame, key: str | list[str],
     return left.hint("merge").join(right.hint("merge"), key, how)
 
 
+def co_partitioned_join(left: DataFrame, right: DataFrame, key: str, partitions: int,
+                        how: str = "inner") -> DataFrame:
+    """Hash-partition both sides into the same ``partitions`` by ``key`` and join.
+
+    The join reuses that placement, so a frame partitioned once can take part
+    in several joins on the key without further shuffles.
+    """
+    return left.repartition(partitions, key).join(right.repartition(partitions, key), key, how)
+
+
 def bucketed_join(left_table: DataFrame, right_table: DataFrame, key: str | list[str],
                   how: str = "inner") -> DataFrame:
     """Join two tables stored with the same bucketing on ``key``.

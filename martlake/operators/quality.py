@@ -141,13 +141,17 @@ def quantiles(df: DataFrame, col: str, probs: list[float], names: list[str] | No
     return df.sparkSession.createDataFrame([tuple(values)], schema)
 
 
-def summary_stats(df: DataFrame, cols: list[str], probs=(0.25, 0.5, 0.75)) -> DataFrame:
+def quartiles(df: DataFrame, cols: list[str], probs=(0.25, 0.5, 0.75)) -> DataFrame:
     """Exact lower quartiles per column, one row per measure."""
-    parts = []
-    for c in cols:
-        q = quantiles(df, c, list(probs), [f"q{int(p * 100)}" for p in probs])
-        parts.append(q.select(F.lit(c).alias("measure"), *q.columns))
-    return reduce(DataFrame.unionByName, parts)
+    names = [f"q{int(p * 100)}" for p in probs]
+    rows = [(c, *exact_quantiles(df, c, list(probs))) for c in cols]
+    schema = "measure string, " + ", ".join(f"{n} double" for n in names)
+    return df.sparkSession.createDataFrame(rows, schema)
+
+
+def summary_stats(df: DataFrame, cols: list[str], probs=(0.25, 0.5, 0.75)) -> DataFrame:
+    """Count, mean, sample deviation, min, max and exact quartiles per column."""
+    return describe_stats(df, cols).join(F.broadcast(quartiles(df, cols, probs)), "measure")
 
 
 def drop_null_keys(df: DataFrame, cols: list[str]) -> DataFrame:

@@ -56,7 +56,7 @@ def run_payment_value_stats(spark: SparkSession, base: str) -> DataFrame:
 
 def run_payment_value_quartiles(spark: SparkSession, base: str) -> DataFrame:
     """Exact lower quartiles of payment value and instalments."""
-    return quality.summary_stats(Extracts(spark, base).order_payments, PAYMENT_MEASURES)
+    return quality.quartiles(Extracts(spark, base).order_payments, PAYMENT_MEASURES)
 
 
 def run_price_quantiles(spark: SparkSession, base: str) -> DataFrame:

@@ -291,3 +291,16 @@ def test_price_deviation_matches_sample_stddev(spark):
     assert row["price_stddev"] == round(statistics.stdev([p for p in prices if p is not None]), 2)
     one = metrics.seller_performance(df.limit(1)).first()
     assert one["price_stddev"] is None
+
+
+def test_summary_stats_and_co_partitioned_join(spark):
+    df = spark.createDataFrame([(float(v),) for v in [1, 2, 3, 4, 10]] + [(None,)], "x double")
+    (row,) = quality.summary_stats(df, ["x"]).collect()
+    assert (row["count"], row["min"], row["max"], row["q25"], row["q50"], row["q75"]) == \
+        (5, 1.0, 10.0, 2.0, 3.0, 4.0)
+    left = spark.createDataFrame([(i % 5, i) for i in range(50)], "k int, v int")
+    right = spark.createDataFrame([(i, f"r{i}") for i in range(5)], "k int, w string")
+    joined = joins.co_partitioned_join(left, right.hint("merge"), "k", 4)
+    assert joined.count() == 50
+    plan = plan_text(joined)
+    assert plan.count("REPARTITION_BY_NUM") == 2 and "ENSURE_REQUIREMENTS" not in plan
