@@ -203,3 +203,14 @@ def test_api_fetch_and_load_is_idempotent(spark, tmp_path):
     rows = loaded.collect()
     assert len(rows) == 1 and rows[0]["explanation"] == "E"
     assert rows[0]["media_date"] == dt.date(2024, 2, 3)
+
+
+def test_failfast_load_writes_report_then_raises(spark, tmp_path):
+    from martlake.plans.customer_exports import csv_failfast_load
+    lines = _lines(spark, EXPORT)
+    with pytest.raises(ExportValidationError, match="f1.csv"):
+        csv_failfast_load(spark, lines, str(tmp_path / "load"))
+    report = spark.read.parquet(str(tmp_path / "load" / "_validation")).collect()
+    assert [(r["file_name"], r["ok"]) for r in report] == [("f1.csv", False)]
+    good = csv_failfast_load(spark, _lines(spark, EXPORT[:2]), str(tmp_path / "good"))
+    assert [r["customer_id"] for r in good.collect()] == [1]
