@@ -59,6 +59,12 @@ def run_payment_value_quartiles(spark: SparkSession, base: str) -> DataFrame:
     return quality.quartiles(Extracts(spark, base).order_payments, PAYMENT_MEASURES)
 
 
+def run_payment_summary_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Count, mean, sample deviation, min, max and exact quartiles of payment
+    value and instalments, one row per measure."""
+    return quality.summary_stats(Extracts(spark, base).order_payments, PAYMENT_MEASURES)
+
+
 def run_price_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Exact lower 1% and 99% quantiles of line price."""
     return quality.quantiles(Extracts(spark, base).order_lines, "price", [0.01, 0.99],
@@ -184,3 +190,12 @@ NULL_COUNTS_SQL = _union([
     f"SELECT '{t}' AS table_name, column_name, null_count FROM "
     f"(UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM {t}) ON COLUMNS(*) "
     f"INTO NAME column_name VALUE null_count)" for t in SOURCE_TABLES])
+
+PAYMENT_SUMMARY_STATS_SQL = _union([
+    f"SELECT '{m}' AS measure, count({m}) AS count, avg({m}) AS mean, "
+    f"stddev_samp({m}) AS stddev, CAST(min({m}) AS DOUBLE) AS min, "
+    f"CAST(max({m}) AS DOUBLE) AS max, {_lower_quantile_sql('order_payments', m, 25)} AS q25, "
+    f"{_lower_quantile_sql('order_payments', m, 50)} AS q50, "
+    f"{_lower_quantile_sql('order_payments', m, 75)} AS q75 FROM order_payments"
+    for m in PAYMENT_MEASURES])
+

@@ -59,6 +59,8 @@ CASES = {
     "payment_value_quartiles": (profiling.run_payment_value_quartiles,
                                 profiling.PAYMENT_VALUE_QUARTILES_SQL),
     "price_quantiles": (profiling.run_price_quantiles, profiling.PRICE_QUANTILES_SQL),
+    "payment_summary_stats": (profiling.run_payment_summary_stats,
+                              profiling.PAYMENT_SUMMARY_STATS_SQL),
     "trim_price_outliers": (profiling.run_trim_price_outliers, profiling.TRIM_PRICE_OUTLIERS_SQL),
     "payment_impute_mean": (profiling.run_payment_impute_mean, profiling.PAYMENT_IMPUTE_MEAN_SQL),
     "payment_impute_median": (profiling.run_payment_impute_median,
