@@ -13,13 +13,12 @@ so a repeated key can never multiply sums or counts:
 The joins run at order grain first (orders with buyers, coordinates, review
 and payment summaries, all one row per order), then bring in the
 de-duplicated lines on ``order_id``, and last the product and seller
-dimensions.  Join strategies
-are left to Spark: a side is broadcast only when its size is known to be
-under the broadcast threshold, from file statistics at planning or from the
-materialized shuffle under adaptive execution, which also splits skewed
-partitions of a shuffle join.  No extra job runs to size a side.
-Reductions use aggregates with partial (map-side) aggregation, so a hot key
-is combined before any shuffle.
+dimensions.  Join strategies are left to Spark: a side is broadcast only
+when its size is known to be under the broadcast threshold, from file
+statistics at planning or from the materialized shuffle under adaptive
+execution, which also splits skewed partitions of a shuffle join.  No extra
+job runs to size a side.  Reductions use aggregates with partial (map-side)
+aggregation, so a hot key is combined before any shuffle.
 
 Raw grain keeps the fan-out of the plain join chain.
 """
