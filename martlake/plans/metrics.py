@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martlake.functions.numeric import MONEY, cents, half_up_mean, money_sum
-from martlake.plans.facts import facts_from_extracts, over_facts
+from martlake.plans.facts import facts_from_extracts, latest_order_rows, over_facts
 from martlake.sources.extracts import Extracts
 
 
@@ -246,6 +246,40 @@ def monthly_sales(facts: DataFrame) -> DataFrame:
             .orderBy("year", "month"))
 
 
+def seller_delivery_delay(facts: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per seller, over fact rows of orders delivered with a delivery stamp:
+    the rows, the rows delivered after the estimated date, the late share
+    (4 places) and the mean days from estimate to delivery (negative when
+    early), rounded half up to 2 places; most late rows first.
+
+    The order stamps come from the same one-row-per-order choice as the facts
+    and join at order grain; the per-seller step is one aggregate.
+    """
+    stamps = (latest_order_rows(orders)
+              .select("order_id",
+                      F.datediff(F.to_date("order_delivered_customer_date"),
+                                 F.to_date("order_estimated_delivery_date")).alias("_days"))
+              .where(F.col("_days").isNotNull()))
+    delivered = (facts.where(F.col("order_status") == "delivered")
+                 .select("seller_id", "order_id").join(stamps, "order_id", "inner"))
+    agg = delivered.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("delivered_lines"),
+        F.count_if(F.col("_days") > 0).alias("late_lines"),
+        F.sum("_days").alias("_sum_days"))
+    mean_days = F.expr("(2 * abs(_sum_days) * 100 + delivered_lines) div (2 * delivered_lines)")
+    return (agg.select(
+        "seller_id", "delivered_lines", "late_lines",
+        F.round(F.col("late_lines") / F.col("delivered_lines"), 4).alias("late_share"),
+        (F.signum("_sum_days") * mean_days / F.lit(100)).cast("double").alias("avg_delay_days"))
+        .orderBy(F.desc("late_lines"), "seller_id"))
+
+
+def run_seller_delivery_delay(spark: SparkSession, base: str) -> DataFrame:
+    """Late deliveries per seller over the facts of the extracts in ``base``."""
+    return seller_delivery_delay(facts_from_extracts(spark, base),
+                                 Extracts(spark, base).shop_orders)
+
+
 def run_category_revenue(spark: SparkSession, base: str) -> DataFrame:
     """Revenue per product category of the extracts in ``base``."""
     return category_revenue(facts_from_extracts(spark, base), Extracts(spark, base).category_names)
@@ -415,3 +449,25 @@ SELECT year, month, order_count, line_count, CAST(total AS DOUBLE) AS revenue,
            // (2 * order_count)) / 100.0 END AS avg_order_value
 FROM m
 """)
+
+SELLER_DELIVERY_DELAY_SQL = over_facts("""
+WITH o AS (
+  SELECT order_id,
+         CAST(CAST(order_delivered_customer_date AS DATE) - CAST(order_estimated_delivery_date AS DATE)
+              AS BIGINT) AS d
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY
+      order_delivered_customer_date DESC NULLS LAST, order_status DESC NULLS LAST,
+      customer_id DESC NULLS LAST, order_purchase_timestamp DESC NULLS LAST,
+      order_approved_at DESC NULLS LAST, order_delivered_carrier_date DESC NULLS LAST,
+      order_estimated_delivery_date DESC NULLS LAST) AS rn
+    FROM (SELECT DISTINCT * FROM shop_orders)) WHERE rn = 1),
+a AS (
+  SELECT f.seller_id, count(*) AS n, count(*) FILTER (WHERE o.d > 0) AS late, sum(o.d) AS s
+  FROM order_facts f JOIN o ON o.order_id = f.order_id
+  WHERE f.order_status = 'delivered' AND o.d IS NOT NULL GROUP BY f.seller_id)
+SELECT seller_id, n AS delivered_lines, late AS late_lines, round(late / n, 4) AS late_share,
+       sign(s) * ((2 * abs(s) * 100 + n) // (2 * n)) / 100.0 AS avg_delay_days
+FROM a
+""")
+
