@@ -304,3 +304,21 @@ def test_summary_stats_and_co_partitioned_join(spark):
     assert joined.count() == 50
     plan = plan_text(joined)
     assert plan.count("REPARTITION_BY_NUM") == 2 and "ENSURE_REQUIREMENTS" not in plan
+
+
+def test_seller_delivery_delay_counts_late_rows(spark):
+    est = dt.datetime(2025, 1, 10)
+    orders = spark.createDataFrame(
+        [("o1", "c", "delivered", TS, None, None, dt.datetime(2025, 1, 9, 23), est),
+         ("o2", "c", "delivered", TS, None, None, dt.datetime(2025, 1, 10, 23), est),
+         ("o3", "c", "delivered", TS, None, None, dt.datetime(2025, 1, 13), est),
+         ("o4", "c", "delivered", TS, None, None, None, est),
+         ("o5", "c", "shipped", TS, None, None, dt.datetime(2025, 1, 20), est)],
+        "order_id string, customer_id string, order_status string, order_purchase_timestamp "
+        "timestamp_ntz, order_approved_at timestamp_ntz, order_delivered_carrier_date timestamp_ntz, "
+        "order_delivered_customer_date timestamp_ntz, order_estimated_delivery_date timestamp_ntz")
+    facts_like = orders.select(F.lit("s").alias("seller_id"), "order_id", "order_status")
+    (row,) = metrics.seller_delivery_delay(facts_like, orders).collect()
+    # days from estimate: -1, 0, 3; the undelivered and the shipped order do not count
+    assert (row["delivered_lines"], row["late_lines"], row["late_share"], row["avg_delay_days"]) == \
+        (3, 1, 0.3333, 0.67)
