@@ -59,16 +59,22 @@ def largest_lines(lines: DataFrame, n: int = 5) -> DataFrame:
 
 # ---------------------------------------------------------------- exports as files
 
-def write_export_files(lines: DataFrame, folder: str, data_only: bool) -> str:
+def write_export_files(lines: DataFrame, folder: str, data_only: bool,
+                       writers_per_file: int = 4) -> str:
     """Write the export lines as CSV text under ``folder``, one sub-folder per
     export file name.
 
     ``data_only`` writes only data lines, each prefixed with its line id so a
-    typed read can be traced back; otherwise the lines are written as they
-    came, in line order, one file per export.
+    typed read can be traced back; each export's lines are spread over at most
+    ``writers_per_file`` tasks, so a large export is written in parallel and a
+    small one does not leave a file per task.  Otherwise the lines are
+    written as they came, in line order, one file per export (the header is
+    its first line, so it cannot be split).
     """
     if data_only:
+        spread = F.pmod(F.xxhash64("line_id"), F.lit(writers_per_file))
         body = (lines.where(csvlines.is_data_line("line"))
+                .repartition("file_name", spread)
                 .select("file_name", F.concat_ws(",", F.col("line_id").cast("string"),
                                                  F.col("line")).alias("value")))
     else:
