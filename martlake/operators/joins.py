@@ -116,14 +116,15 @@ def bucketed_join(left_table: DataFrame, right_table: DataFrame, key: str | list
 def hot_keys(df: DataFrame, key: str, share: float) -> list:
     """Keys that hold more than ``share`` of the rows of ``df``.
 
-    At most ``1 / share`` keys qualify, so the list is bounded whatever the
-    data size.
+    One job: rows are counted per key (with map-side partial counts), the
+    per-key counts are summed for the total, and the shared shuffle is
+    reused.  At most ``1 / share`` keys qualify, so the list that reaches the
+    driver is bounded whatever the data size.
     """
-    total = df.count()
-    if total == 0:
-        return []
-    threshold = max(1, int(total * share))
-    rows = (df.groupBy(key).count().where(F.col("count") > threshold)
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n").alias("_total"))
+    rows = (counts.crossJoin(F.broadcast(total))
+            .where(F.col("_n") > F.col("_total") * F.lit(share))
             .select(key).limit(int(1 / share) + 1).collect())
     return [r[0] for r in rows]
 
