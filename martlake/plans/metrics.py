@@ -162,14 +162,18 @@ def seller_monthly_revenue(facts: DataFrame) -> DataFrame:
             .orderBy(F.desc_nulls_last("revenue"), "seller_id", "year", "month"))
 
 
-def customer_segments(facts: DataFrame, high: float = 1200, mid: float = 500) -> DataFrame:
+def customer_segments(facts: DataFrame, high: float = 1200, mid: float = 500,
+                      materialize: bool = True) -> DataFrame:
     """Each fact row with its buyer's mean item price and value segment.
 
-    The per-buyer means (one row per buyer) are joined back on
-    ``customer_id``.  Adaptive execution broadcasts them when the shuffle shows
-    they are small, and splits the partition of a buyer with very many lines
-    when they are not.
+    The facts feed two branches (the per-buyer means and the rows they are
+    joined back to), so they are first checkpointed to the shared work folder
+    and the join chain runs once.  The per-buyer means (one row per buyer)
+    are joined back on ``customer_id``; adaptive execution broadcasts them
+    when small and splits the partition of a buyer with very many lines.
     """
+    if materialize:
+        facts = facts.select("order_id", "order_item_id", "customer_id", "price").checkpoint()
     means = (facts.groupBy("customer_id")
              .agg(F.sum(cents("price")).alias("_cents"), F.count("price").alias("_priced"))
              .select("customer_id", half_up_mean("_cents", "_priced").alias("avg_item_price")))

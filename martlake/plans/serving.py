@@ -25,9 +25,16 @@ SERVING_COLUMNS = ["order_id", "order_item_id", "customer_id", "seller_id", "pro
 DELIVERED_EXPORT_SCHEMA = "order_id string, order_item_id int, customer_id string, price double"
 
 
-def enrich_facts(facts: DataFrame, high: float = 1200, mid: float = 500) -> DataFrame:
+def enrich_facts(facts: DataFrame, high: float = 1200, mid: float = 500,
+                 materialize: bool = True) -> DataFrame:
     """Add flags, line revenue, the buyer's value segment, purchase hour and
-    day type to item-grain facts."""
+    day type to item-grain facts.
+
+    The facts feed both the per-buyer means and the rows, so they are first
+    checkpointed to the shared work folder and the join chain runs once.
+    """
+    if materialize:
+        facts = facts.checkpoint()
     means = (facts.groupBy("customer_id")
              .agg(F.sum(cents("price")).alias("_cents"), F.count("price").alias("_priced"))
              .select("customer_id", half_up_mean("_cents", "_priced").alias("_avg_price")))
