@@ -34,7 +34,9 @@ def enrich_facts(facts: DataFrame, high: float = 1200, mid: float = 500,
     checkpointed to the shared work folder and the join chain runs once.
     """
     if materialize:
-        facts = facts.checkpoint()
+        facts = facts.select("order_id", "order_item_id", "customer_id", "seller_id",
+                             "product_id", "price", "freight_value", "order_status",
+                             "order_purchase_timestamp").checkpoint()
     means = (facts.groupBy("customer_id")
              .agg(F.sum(cents("price")).alias("_cents"), F.count("price").alias("_priced"))
              .select("customer_id", half_up_mean("_cents", "_priced").alias("_avg_price")))
