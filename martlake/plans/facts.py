@@ -102,13 +102,21 @@ def order_payment_summary(payments: DataFrame) -> DataFrame:
                  F.min_by("payment_type", "payment_sequential").alias("first_payment_type")))
 
 
+FACT_COLUMNS = ["order_id", "order_item_id", "product_id", "seller_id", "customer_id",
+                "order_status", "order_purchase_timestamp", "price", "freight_value",
+                "product_category_name", "customer_state", "customer_zip_code_prefix", "geo_lat",
+                "geo_lng", "review_score", "payment_total", "payment_count", "first_payment_type"]
+
+
 def order_facts(orders: DataFrame, lines: DataFrame, products: DataFrame, sellers: DataFrame,
                 buyers: DataFrame, geo: DataFrame, reviews: DataFrame,
-                payments: DataFrame) -> DataFrame:
+                payments: DataFrame, extra_order_columns: tuple[str, ...] = ()) -> DataFrame:
     """Item-grain order facts; one row per distinct order line whose order,
-    product, seller and buyer exist."""
+    product, seller and buyer exist.  ``extra_order_columns`` carries more
+    columns of the chosen order row (such as its delivery stamps) along."""
     order_rows = latest_order_rows(orders).select(
-        "order_id", "customer_id", "order_status", "order_purchase_timestamp")
+        "order_id", "customer_id", "order_status", "order_purchase_timestamp",
+        *extra_order_columns)
     buyer_rows = one_buyer_per_id(buyers).select(
         "customer_id", "customer_state", "customer_zip_code_prefix")
     centroids = zip_centroids(geo).select(
@@ -134,11 +142,7 @@ def order_facts(orders: DataFrame, lines: DataFrame, products: DataFrame, seller
     seller_keys = sellers.select("seller_id").distinct()
     facts = (joined.join(product_rows, "product_id", "inner")
              .join(seller_keys, "seller_id", "inner"))
-    return facts.select(
-        "order_id", "order_item_id", "product_id", "seller_id", "customer_id", "order_status",
-        "order_purchase_timestamp", "price", "freight_value", "product_category_name",
-        "customer_state", "customer_zip_code_prefix", "geo_lat", "geo_lng", "review_score",
-        "payment_total", "payment_count", "first_payment_type")
+    return facts.select(*FACT_COLUMNS, *extra_order_columns)
 
 
 def order_facts_raw(orders: DataFrame, lines: DataFrame, products: DataFrame,
@@ -164,10 +168,12 @@ def order_facts_raw(orders: DataFrame, lines: DataFrame, products: DataFrame,
                         "review_score", "payment_sequential", "payment_value")
 
 
-def facts_from_extracts(spark: SparkSession, base: str) -> DataFrame:
+def facts_from_extracts(spark: SparkSession, base: str,
+                        extra_order_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Item-grain facts of the extracts in ``base``."""
     x = Extracts(spark, base)
     return order_facts(x.shop_orders, x.order_lines, x.products, x.merchants, x.buyers,
-                       x.geo_points, x.order_reviews, x.order_payments)
+                       x.geo_points, x.order_reviews, x.order_payments, extra_order_columns)
 
 
 def run_order_facts(spark: SparkSession, base: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martlake.functions.numeric import MONEY, cents, half_up_mean, money_sum
-from martlake.plans.facts import facts_from_extracts, latest_order_rows, over_facts
+from martlake.plans.facts import facts_from_extracts, over_facts
 from martlake.sources.extracts import Extracts
 
 
@@ -250,22 +250,23 @@ def monthly_sales(facts: DataFrame) -> DataFrame:
             .orderBy("year", "month"))
 
 
-def seller_delivery_delay(facts: DataFrame, orders: DataFrame) -> DataFrame:
+DELIVERY_STAMPS = ("order_delivered_customer_date", "order_estimated_delivery_date")
+
+
+def seller_delivery_delay(facts: DataFrame) -> DataFrame:
     """Per seller, over fact rows of orders delivered with a delivery stamp:
     the rows, the rows delivered after the estimated date, the late share
     (4 places) and the mean days from estimate to delivery (negative when
     early), rounded half up to 2 places; most late rows first.
 
-    The order stamps come from the same one-row-per-order choice as the facts
-    and join at order grain; the per-seller step is one aggregate.
+    ``facts`` must carry the order's delivery and estimate stamps (see
+    ``DELIVERY_STAMPS``), so the order rows are chosen once, in the facts.
     """
-    stamps = (latest_order_rows(orders)
-              .select("order_id",
-                      F.datediff(F.to_date("order_delivered_customer_date"),
-                                 F.to_date("order_estimated_delivery_date")).alias("_days"))
-              .where(F.col("_days").isNotNull()))
+    days = F.datediff(F.to_date("order_delivered_customer_date"),
+                      F.to_date("order_estimated_delivery_date"))
     delivered = (facts.where(F.col("order_status") == "delivered")
-                 .select("seller_id", "order_id").join(stamps, "order_id", "inner"))
+                 .select("seller_id", days.alias("_days"))
+                 .where(F.col("_days").isNotNull()))
     agg = delivered.groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("delivered_lines"),
         F.count_if(F.col("_days") > 0).alias("late_lines"),
@@ -280,8 +281,7 @@ def seller_delivery_delay(facts: DataFrame, orders: DataFrame) -> DataFrame:
 
 def run_seller_delivery_delay(spark: SparkSession, base: str) -> DataFrame:
     """Late deliveries per seller over the facts of the extracts in ``base``."""
-    return seller_delivery_delay(facts_from_extracts(spark, base),
-                                 Extracts(spark, base).shop_orders)
+    return seller_delivery_delay(facts_from_extracts(spark, base, DELIVERY_STAMPS))
 
 
 def run_category_revenue(spark: SparkSession, base: str) -> DataFrame:

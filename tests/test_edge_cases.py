@@ -317,8 +317,9 @@ def test_seller_delivery_delay_counts_late_rows(spark):
         "order_id string, customer_id string, order_status string, order_purchase_timestamp "
         "timestamp_ntz, order_approved_at timestamp_ntz, order_delivered_carrier_date timestamp_ntz, "
         "order_delivered_customer_date timestamp_ntz, order_estimated_delivery_date timestamp_ntz")
-    facts_like = orders.select(F.lit("s").alias("seller_id"), "order_id", "order_status")
-    (row,) = metrics.seller_delivery_delay(facts_like, orders).collect()
+    facts_like = orders.select(F.lit("s").alias("seller_id"), "order_id", "order_status",
+                               *metrics.DELIVERY_STAMPS)
+    (row,) = metrics.seller_delivery_delay(facts_like).collect()
     # days from estimate: -1, 0, 3; the undelivered and the shipped order do not count
     assert (row["delivered_lines"], row["late_lines"], row["late_share"], row["avg_delay_days"]) == \
         (3, 1, 0.3333, 0.67)
