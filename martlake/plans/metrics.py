@@ -293,7 +293,8 @@ def _on_facts(metric):
     def job(spark: SparkSession, base: str) -> DataFrame:
         return metric(facts_from_extracts(spark, base))
     job.__name__ = f"run_{metric.__name__}"
-    job.__doc__ = f"{metric.__doc__.splitlines()[0]}  Built on the facts of the extracts in ``base``."
+    summary = " ".join(metric.__doc__.split("\n\n")[0].split())
+    job.__doc__ = f"{summary}  Built on the facts of the extracts in ``base``."
     return job
 
 
