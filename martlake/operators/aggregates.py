@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martlake.functions.text import split_tokens
+
 
 def value_counts(df: DataFrame, col: str, count_name: str = "rows") -> DataFrame:
     """Rows per value (NULL is its own group), largest first, then by value."""
@@ -63,17 +65,12 @@ def word_count(df: DataFrame, col: str, sep: str = " ") -> DataFrame:
     Case, punctuation and empty tokens (from repeated, leading or trailing
     separators) are kept; the split is literal, not a pattern.
     """
-    tokens = F.split(F.col(col), _literal_pattern(sep), -1)
+    tokens = split_tokens(col, sep)
     return (df.where(F.col(col).isNotNull())
             .select(F.explode(tokens).alias("word"))
             .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
 
 
-def _literal_pattern(sep: str) -> str:
-    """A regular expression that matches ``sep`` literally."""
-    return "".join("\\" + ch if not ch.isalnum() else ch for ch in sep)
-
-
 def first_last_by_key(df: DataFrame, key: str, col: str, order_by: list[str]) -> DataFrame:
     """First and last value of ``col`` per key in a stated order."""
     order = F.struct(*order_by)

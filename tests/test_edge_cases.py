@@ -323,3 +323,29 @@ def test_seller_delivery_delay_counts_late_rows(spark):
     # days from estimate: -1, 0, 3; the undelivered and the shipped order do not count
     assert (row["delivered_lines"], row["late_lines"], row["late_share"], row["avg_delay_days"]) == \
         (3, 1, 0.3333, 0.67)
+
+
+def test_parse_timestamp_text(spark):
+    # made-up stamps: one valid, one with an impossible day, one not a stamp
+    df = spark.createDataFrame([("2024-03-01 10:20:30",), ("2024-02-30 00:00:00",), ("soon",)], "t string")
+    got = [r[0] for r in df.select(dates.parse_timestamp("t", "yyyy-MM-dd HH:mm:ss")).collect()]
+    assert got[0] == dt.datetime(2024, 3, 1, 10, 20, 30) and got[1:] == [None, None]
+
+
+def test_half_up_mean_matches_decimal_rounding(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=15, deadline=None)
+    @given(st.lists(st.integers(min_value=0, max_value=10_000_00), min_size=1, max_size=7))
+    def check(cents_list):
+        prices = [c / 100 for c in cents_list]
+        df = spark.createDataFrame([("c", "o", p) for p in prices],
+                                   "customer_id string, order_id string, price double")
+        got = metrics.customer_spending(df).first()["avg_item_price"]
+        exact = (Decimal(sum(cents_list)) / Decimal(len(cents_list)) / 100).quantize(
+            Decimal("0.01"), rounding=ROUND_HALF_UP)
+        assert Decimal(str(got)) == exact
+
+    check()
