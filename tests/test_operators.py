@@ -214,3 +214,23 @@ def test_failfast_load_writes_report_then_raises(spark, tmp_path):
     assert [(r["file_name"], r["ok"]) for r in report] == [("f1.csv", False)]
     good = csv_failfast_load(spark, _lines(spark, EXPORT[:2]), str(tmp_path / "good"))
     assert [r["customer_id"] for r in good.collect()] == [1]
+
+
+def test_file_sources(spark, tmp_path):
+    csv = tmp_path / "c.csv"
+    csv.write_text("id,name,zip\n1,a,01001\n2,b,02002\n")
+    inferred = files.csv_scan_inferred(spark, str(csv))
+    assert dict(inferred.dtypes)["id"] == "int" and dict(inferred.dtypes)["zip"] == "int"
+    typed = files.csv_scan_typed(spark, str(csv), "id long, name string, zip string")
+    assert [r["zip"] for r in typed.collect()] == ["01001", "02002"]
+    assert set(dict(files.csv_scan_strings(spark, str(csv)).dtypes).values()) == {"string"}
+    lines = files.text_scan(spark, str(csv))
+    assert relational.drop_header_lines(lines, "id,name,zip").count() == 2
+    tagged = files.with_source_file(typed)
+    assert {r["source_file"] for r in tagged.collect()} == {"c.csv"}
+    files.range_table(spark, 5).write.parquet(str(tmp_path / "ids"))
+    assert files.sql_on_files(spark, str(tmp_path / "ids"), limit=3).count() == 3
+    assert files.parquet_scan(spark, str(tmp_path / "ids")).count() == 5
+    assert files.list_files(spark, str(tmp_path / "ids"), "*.parquet").count() >= 1
+    lookup = files.inline_table(spark, [("credit_card", "Credit Card")], "code string, label string")
+    assert lookup.first()["label"] == "Credit Card"
