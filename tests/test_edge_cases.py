@@ -349,3 +349,13 @@ def test_half_up_mean_matches_decimal_rounding(spark):
         assert Decimal(str(got)) == exact
 
     check()
+
+
+def test_hot_group_of_copies_counts_once(spark):
+    orders, lines, products, sellers, buyers, geo, reviews, payments = _tables(spark)
+    copies = spark.createDataFrame([("o1", 3, "p1", "s1", TS, 5.0, 0.5)] * 3000,
+                                   lines.schema)
+    facts_rows = facts.order_facts(orders, lines.unionByName(copies), products, sellers, buyers,
+                                   geo, reviews, payments)
+    got = {(r["order_item_id"], r["price"]) for r in facts_rows.collect()}
+    assert got == {(1, 10.0), (2, 20.0), (3, 5.0)} and facts_rows.count() == 3
