@@ -234,3 +234,18 @@ def test_file_sources(spark, tmp_path):
     assert files.list_files(spark, str(tmp_path / "ids"), "*.parquet").count() >= 1
     lookup = files.inline_table(spark, [("credit_card", "Credit Card")], "code string, label string")
     assert lookup.first()["label"] == "Credit Card"
+
+
+def test_manifest_ingest_lands_each_listed_csv(spark, tmp_path):
+    from martlake.sources.manifest import manifest_ingest
+    # made-up source files and a pretty-printed manifest listing them
+    for name, rows in [("a.csv", "id,v\n1,x\n2,y\n"), ("b.csv", "id,v\n3,z\n")]:
+        (tmp_path / name).write_text(rows)
+    entries = [{"csv_related_url": str(tmp_path / "a.csv"), "file_name": "first.csv"},
+               {"csv_related_url": str(tmp_path / "b.csv"), "file_name": "second.csv"}]
+    (tmp_path / "manifest.json").write_text(json.dumps(entries, indent=2))
+    report = {r["file_name"]: r["rows"] for r in
+              manifest_ingest(spark, str(tmp_path / "manifest.json"), str(tmp_path / "bronze")).collect()}
+    assert report == {"first.csv": 2, "second.csv": 1}
+    landed = spark.read.options(header=True).csv(str(tmp_path / "bronze" / "first.csv"))
+    assert sorted(r["v"] for r in landed.collect()) == ["x", "y"]
