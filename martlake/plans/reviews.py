@@ -19,6 +19,36 @@ def review_text_search(reviews: DataFrame, text: str = "entrega") -> DataFrame:
     return reviews.agg(F.count_if(F.col("review_comment_message").contains(text)).alias("matches"))
 
 
+MICROS_PER_HOUR = 3_600_000_000
+
+
+def review_response_time(reviews: DataFrame) -> DataFrame:
+    """Per review score (NULL is its own group) over distinct reviews: the
+    reviews, the answers stamped before the review was created, and the mean
+    hours from creation to answer over the other reviews, rounded half up to
+    2 places from exact microsecond totals."""
+    distinct = reviews.dropDuplicates(["order_id", "review_id"])
+    micros = F.timestamp_diff("MICROSECOND", F.col("review_creation_date"),
+                              F.col("review_answer_timestamp"))
+    agg = (distinct.select("review_score", micros.alias("_us"))
+           .groupBy("review_score").agg(
+               F.count(F.lit(1)).alias("reviews"),
+               F.count_if(F.col("_us") < 0).alias("early_answers"),
+               F.sum(F.when(F.col("_us") >= 0, F.col("_us").cast("decimal(38,0)"))).alias("_sum"),
+               F.count_if(F.col("_us") >= 0).alias("_n")))
+    hours_x100 = F.expr(
+        f"(2 * _sum * 100 + cast(_n AS decimal(38,0)) * {MICROS_PER_HOUR}) "
+        f"div (2 * cast(_n AS decimal(38,0)) * {MICROS_PER_HOUR})")
+    return agg.select("review_score", "reviews", "early_answers",
+                      F.when(F.col("_n") > 0, hours_x100 / F.lit(100)).cast("double")
+                      .alias("avg_answer_hours"))
+
+
+def run_review_response_time(spark: SparkSession, base: str) -> DataFrame:
+    """Answer delays per review score."""
+    return review_response_time(Extracts(spark, base).order_reviews)
+
+
 def run_review_word_count(spark: SparkSession, base: str) -> DataFrame:
     """Token counts of review messages split at single spaces."""
     return review_word_count(Extracts(spark, base).order_reviews)
@@ -40,3 +70,19 @@ GROUP BY word
 REVIEW_TEXT_SEARCH_SQL = """
 SELECT count(*) AS matches FROM order_reviews WHERE contains(review_comment_message, 'entrega')
 """
+
+REVIEW_RESPONSE_TIME_SQL = """
+WITH d AS (
+  SELECT review_score, epoch_us(review_answer_timestamp) - epoch_us(review_creation_date) AS us
+  FROM (SELECT DISTINCT * FROM order_reviews)),
+a AS (
+  SELECT review_score, count(*) AS reviews, count(*) FILTER (WHERE us < 0) AS early_answers,
+         CAST(sum(us) FILTER (WHERE us >= 0) AS HUGEINT) AS s,
+         CAST(count(*) FILTER (WHERE us >= 0) AS HUGEINT) AS n
+  FROM d GROUP BY review_score)
+SELECT review_score, reviews, early_answers,
+       CASE WHEN n > 0 THEN ((2 * s * 100 + n * 3600000000) // (2 * n * 3600000000)) / 100.0 END
+         AS avg_answer_hours
+FROM a
+"""
+

@@ -359,3 +359,18 @@ def test_hot_group_of_copies_counts_once(spark):
                                    geo, reviews, payments)
     got = {(r["order_item_id"], r["price"]) for r in facts_rows.collect()}
     assert got == {(1, 10.0), (2, 20.0), (3, 5.0)} and facts_rows.count() == 3
+
+
+def test_review_response_time_splits_early_answers(spark):
+    from martlake.plans.reviews import review_response_time
+    day = dt.datetime(2025, 1, 1)
+    rows = [("r1", "o1", 5, day, day + dt.timedelta(hours=1)),
+            ("r2", "o2", 5, day, day + dt.timedelta(hours=2)),
+            ("r2", "o2", 5, day, day + dt.timedelta(hours=2)),
+            ("r3", "o3", 5, day, day - dt.timedelta(hours=3)),
+            ("r4", "o4", None, day, day + dt.timedelta(minutes=1))]
+    df = spark.createDataFrame(rows, "review_id string, order_id string, review_score int, "
+                                     "review_creation_date timestamp_ntz, review_answer_timestamp timestamp_ntz")
+    got = {r["review_score"]: (r["reviews"], r["early_answers"], r["avg_answer_hours"])
+           for r in review_response_time(df).collect()}
+    assert got == {5: (3, 1, 1.5), None: (1, 0, 0.02)}

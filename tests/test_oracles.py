@@ -69,6 +69,7 @@ CASES = {
     "payment_type_labels": (profiling.run_payment_type_labels, profiling.PAYMENT_TYPE_LABELS_SQL),
     "review_word_count": (reviews.run_review_word_count, reviews.REVIEW_WORD_COUNT_SQL),
     "review_text_search": (reviews.run_review_text_search, reviews.REVIEW_TEXT_SEARCH_SQL),
+    "review_response_time": (reviews.run_review_response_time, reviews.REVIEW_RESPONSE_TIME_SQL),
     "customer_lines_parse": (customer_exports.run_customer_lines_parse,
                              customer_exports.CUSTOMER_LINES_PARSE_SQL),
     "customers_per_city": (customer_exports.run_customers_per_city,
