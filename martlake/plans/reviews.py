@@ -1,4 +1,4 @@
-"""Text jobs over review messages."""
+"""Jobs over review rows: message word counts, text search and answer delays."""
 
 from __future__ import annotations
 
