@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martlake.functions.numeric import MONEY, cents, half_up_mean, money_sum
-from martlake.plans.facts import facts_from_extracts, over_facts
+from martlake.plans.facts import (facts_from_extracts, latest_order_rows, one_buyer_per_id,
+                                  over_facts)
 from martlake.sources.extracts import Extracts
 
 
@@ -284,6 +285,38 @@ def run_seller_delivery_delay(spark: SparkSession, base: str) -> DataFrame:
     return seller_delivery_delay(facts_from_extracts(spark, base, DELIVERY_STAMPS))
 
 
+def buyer_repeat_purchases(orders: DataFrame, buyers: DataFrame) -> DataFrame:
+    """Per person (``customer_unique_id``), over one row per order and one
+    buyer row per customer id: the customer ids used, the orders placed, the
+    first and last purchase time, and whether the person ordered more than
+    once; most orders first.
+
+    Orders are counted per (person, customer id) first, so the per-person
+    step needs no distinct-aware aggregate.
+    """
+    people = one_buyer_per_id(buyers).select("customer_id", "customer_unique_id")
+    order_rows = latest_order_rows(orders).select("order_id", "customer_id",
+                                                  "order_purchase_timestamp")
+    per_id = (order_rows.join(people, "customer_id", "inner")
+              .groupBy("customer_unique_id", "customer_id")
+              .agg(F.count(F.lit(1)).alias("_orders"),
+                   F.min("order_purchase_timestamp").alias("_first"),
+                   F.max("order_purchase_timestamp").alias("_last")))
+    return (per_id.groupBy("customer_unique_id").agg(
+        F.count(F.lit(1)).alias("customer_ids"),
+        F.sum("_orders").alias("orders"),
+        F.min("_first").alias("first_purchase"),
+        F.max("_last").alias("last_purchase"))
+        .withColumn("repeat_buyer", F.col("orders") > 1)
+        .orderBy(F.desc("orders"), "customer_unique_id"))
+
+
+def run_buyer_repeat_purchases(spark: SparkSession, base: str) -> DataFrame:
+    """Orders and repeat purchases per person across their customer ids."""
+    x = Extracts(spark, base)
+    return buyer_repeat_purchases(x.shop_orders, x.buyers)
+
+
 def run_category_revenue(spark: SparkSession, base: str) -> DataFrame:
     """Revenue per product category of the extracts in ``base``."""
     return category_revenue(facts_from_extracts(spark, base), Extracts(spark, base).category_names)
@@ -476,3 +509,25 @@ SELECT seller_id, n AS delivered_lines, late AS late_lines, round(late / n, 4) A
 FROM a
 """)
 
+BUYER_REPEAT_PURCHASES_SQL = """
+WITH o AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY
+      order_delivered_customer_date DESC NULLS LAST, order_status DESC NULLS LAST,
+      customer_id DESC NULLS LAST, order_purchase_timestamp DESC NULLS LAST,
+      order_approved_at DESC NULLS LAST, order_delivered_carrier_date DESC NULLS LAST,
+      order_estimated_delivery_date DESC NULLS LAST) AS rn
+    FROM (SELECT DISTINCT * FROM shop_orders)) WHERE rn = 1),
+b AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY
+      customer_city ASC NULLS LAST, customer_zip_code_prefix ASC NULLS LAST,
+      customer_state ASC NULLS LAST, customer_unique_id ASC NULLS LAST) AS rn
+    FROM (SELECT DISTINCT * FROM buyers)) WHERE rn = 1)
+SELECT b.customer_unique_id, count(DISTINCT o.customer_id) AS customer_ids, count(*) AS orders,
+       min(o.order_purchase_timestamp) AS first_purchase,
+       max(o.order_purchase_timestamp) AS last_purchase, count(*) > 1 AS repeat_buyer
+FROM o JOIN b ON b.customer_id = o.customer_id
+GROUP BY b.customer_unique_id
+"""
+

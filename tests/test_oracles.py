@@ -29,6 +29,8 @@ CASES = {
     "category_revenue": (metrics.run_category_revenue, metrics.CATEGORY_REVENUE_SQL),
     "monthly_sales": (metrics.run_monthly_sales, metrics.MONTHLY_SALES_SQL),
     "seller_delivery_delay": (metrics.run_seller_delivery_delay, metrics.SELLER_DELIVERY_DELAY_SQL),
+    "buyer_repeat_purchases": (metrics.run_buyer_repeat_purchases,
+                               metrics.BUYER_REPEAT_PURCHASES_SQL),
     "top_products": (metrics.run_top_products, metrics.TOP_PRODUCTS_SQL),
     "seller_top_lines_rank": (metrics.run_seller_top_lines_rank,
                               metrics.SELLER_TOP_LINES_RANK_SQL),
