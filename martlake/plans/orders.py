@@ -120,6 +120,36 @@ def zip_prefix_centroids(geo: DataFrame) -> DataFrame:
     return zip_centroids(geo, distinct=False)
 
 
+# Mean earth radius in kilometres, for great-circle distances.
+EARTH_RADIUS_KM = 6371.0088
+
+
+def great_circle_km(lat1, lng1, lat2, lng2):
+    """Haversine distance in kilometres between two points given in degrees."""
+    dlat = F.radians(lat2 - lat1)
+    dlng = F.radians(lng2 - lng1)
+    a = (F.sin(dlat / 2) ** 2
+         + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.sin(dlng / 2) ** 2)
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(a))
+
+
+def geo_outliers(geo: DataFrame, max_km: float = 200.0) -> DataFrame:
+    """Distinct geo points farther than ``max_km`` from the mean position of
+    their zip prefix, with the distance; farthest first."""
+    points = geo.select("geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng",
+                        "geolocation_city", "geolocation_state").distinct()
+    centres = zip_centroids(points, distinct=False).withColumnRenamed(
+        "zip_prefix", "geolocation_zip_code_prefix")
+    distance = great_circle_km(F.col("geolocation_lat"), F.col("geolocation_lng"),
+                               F.col("geo_lat"), F.col("geo_lng"))
+    return (points.join(centres, "geolocation_zip_code_prefix")
+            .select(F.col("geolocation_zip_code_prefix").alias("zip_prefix"),
+                    "geolocation_lat", "geolocation_lng", "geolocation_city",
+                    "geolocation_state", distance.alias("distance_km"), "points")
+            .where(F.col("distance_km") > max_km)
+            .orderBy(F.desc("distance_km"), "zip_prefix"))
+
+
 def run_order_status_counts(spark: SparkSession, base: str) -> DataFrame:
     """Order rows per exact status text, largest first."""
     return order_status_counts(Extracts(spark, base).shop_orders)
@@ -192,6 +222,11 @@ def run_translate_category(spark: SparkSession, base: str) -> DataFrame:
     return translate_category(x.products, x.category_names)
 
 
+def run_geo_outliers(spark: SparkSession, base: str) -> DataFrame:
+    """Geo points more than 200 km from their zip prefix's mean position."""
+    return geo_outliers(Extracts(spark, base).geo_points)
+
+
 def run_zip_prefix_centroids(spark: SparkSession, base: str) -> DataFrame:
     """Mean coordinates and point count per zip prefix."""
     return zip_prefix_centroids(Extracts(spark, base).geo_points)
@@ -300,3 +335,25 @@ SELECT geolocation_zip_code_prefix AS zip_prefix, avg(geolocation_lat) AS geo_la
        avg(geolocation_lng) AS geo_lng, count(*) AS points
 FROM geo_points GROUP BY 1
 """
+
+GEO_OUTLIERS_SQL = """
+WITH p AS (
+  SELECT DISTINCT geolocation_zip_code_prefix, geolocation_lat, geolocation_lng,
+         geolocation_city, geolocation_state
+  FROM geo_points),
+c AS (
+  SELECT geolocation_zip_code_prefix, avg(geolocation_lat) AS clat, avg(geolocation_lng) AS clng,
+         count(*) AS points
+  FROM p GROUP BY 1),
+d AS (
+  SELECT p.*, c.points,
+         2 * 6371.0088 * asin(sqrt(
+           pow(sin(radians(c.clat - p.geolocation_lat) / 2), 2)
+           + cos(radians(p.geolocation_lat)) * cos(radians(c.clat))
+             * pow(sin(radians(c.clng - p.geolocation_lng) / 2), 2))) AS distance_km
+  FROM p JOIN c USING (geolocation_zip_code_prefix))
+SELECT geolocation_zip_code_prefix AS zip_prefix, geolocation_lat, geolocation_lng,
+       geolocation_city, geolocation_state, distance_km, points
+FROM d WHERE distance_km > 200
+"""
+

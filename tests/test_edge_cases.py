@@ -374,3 +374,11 @@ def test_review_response_time_splits_early_answers(spark):
     got = {r["review_score"]: (r["reviews"], r["early_answers"], r["avg_answer_hours"])
            for r in review_response_time(df).collect()}
     assert got == {5: (3, 1, 1.5), None: (1, 0, 0.02)}
+
+
+def test_great_circle_distance(spark):
+    from martlake.plans.orders import great_circle_km
+    df = spark.createDataFrame([(0.0, 0.0, 0.0, 1.0), (10.0, 20.0, 10.0, 20.0)],
+                               "a double, b double, c double, d double")
+    got = [r[0] for r in df.select(great_circle_km(F.col("a"), F.col("b"), F.col("c"), F.col("d"))).collect()]
+    assert abs(got[0] - 111.195) < 0.01 and got[1] == 0.0

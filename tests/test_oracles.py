@@ -53,6 +53,7 @@ CASES = {
     "product_size_category": (orders.run_product_size_category, orders.PRODUCT_SIZE_CATEGORY_SQL),
     "translate_category": (orders.run_translate_category, orders.TRANSLATE_CATEGORY_SQL),
     "zip_prefix_centroids": (orders.run_zip_prefix_centroids, orders.ZIP_PREFIX_CENTROIDS_SQL),
+    "geo_outliers": (orders.run_geo_outliers, orders.GEO_OUTLIERS_SQL),
     "table_row_counts": (profiling.run_table_row_counts, profiling.TABLE_ROW_COUNTS_SQL),
     "null_counts": (profiling.run_null_counts, profiling.NULL_COUNTS_SQL),
     "buyer_state_counts": (profiling.run_buyer_state_counts, profiling.BUYER_STATE_COUNTS_SQL),
