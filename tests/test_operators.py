@@ -249,3 +249,19 @@ def test_manifest_ingest_lands_each_listed_csv(spark, tmp_path):
     assert report == {"first.csv": 2, "second.csv": 1}
     landed = spark.read.options(header=True).csv(str(tmp_path / "bronze" / "first.csv"))
     assert sorted(r["v"] for r in landed.collect()) == ["x", "y"]
+
+
+def test_api_etl_pipeline_loads_once(spark, tmp_path):
+    # made-up API response served from a local file under a daily-media folder
+    folder = tmp_path / "daily-media"
+    folder.mkdir()
+    body = folder / "r.json"
+    body.write_text(json.dumps({"title": "T", "explanation": "E", "url": "u",
+                                "date": "2024-05-06", "media_type": "video"}))
+    requests = spark.createDataFrame([(f"file://{body}",)], "url string")
+    table = unique_name("media_etl")
+    for _ in range(2):
+        loaded = api_loads.api_etl_pipeline(spark, requests, table, str(tmp_path / "t"))
+    rows = loaded.collect()
+    assert len(rows) == 1 and rows[0]["media_type"] == "video"
+    assert rows[0]["media_date"] == dt.date(2024, 5, 6)
