@@ -87,16 +87,31 @@ def order_details(orders: DataFrame, lines: DataFrame, payments: DataFrame,
                     "payment_sequential", "payment_value", "customer_city", "customer_state"))
 
 
+def _bounded_text(col: str, limit: int):
+    """The text of ``col``, failing the job when a value is longer than the
+    declared ``VARCHAR(limit)`` (files written straight to the table folder
+    bypass the table's own length check)."""
+    text = F.col(col).cast("string")
+    return F.when(F.length(text) > limit,
+                  F.raise_error(F.lit(f"{col} longer than {limit} characters"))
+                  ).otherwise(text).alias(col)
+
+
 def replace_payments_table(spark: SparkSession, payments: DataFrame, table: str,
                            location: str | None = None, batch_rows: int = 500) -> DataFrame:
     """Drop and recreate the typed payments table, then fill it with every
     payment row, at most ``batch_rows`` rows per committed file."""
-    replace_table(spark, table, PAYMENT_TABLE_COLUMNS, location)
+    folder = replace_table(spark, table, PAYMENT_TABLE_COLUMNS, location)
     typed = payments.select(
-        F.col("order_id").cast("string"), F.col("payment_sequential").cast("int"),
-        F.col("payment_type").cast("string"), F.col("payment_installments").cast("int"),
+        _bounded_text("order_id", 50), F.col("payment_sequential").cast("int"),
+        _bounded_text("payment_type", 20), F.col("payment_installments").cast("int"),
         F.col("payment_value").cast("float"))
-    typed.write.option("maxRecordsPerFile", batch_rows).insertInto(table)
+    if folder:
+        (typed.write.mode("append").option("maxRecordsPerFile", batch_rows)
+         .format("parquet").save(folder))
+        spark.catalog.refreshTable(table)
+    else:
+        typed.write.insertInto(table)
     return spark.table(table)
 
 

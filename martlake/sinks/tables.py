@@ -6,6 +6,8 @@ External tables take an explicit location, so dropping them keeps the files.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 
@@ -20,10 +22,17 @@ def create_table_if_absent(spark: SparkSession, name: str, columns: str,
 
 
 def replace_table(spark: SparkSession, name: str, columns: str, location: str | None = None,
-                  fmt: str = "parquet") -> None:
-    """Drop the table if present and create it again, empty, with declared columns."""
+                  fmt: str = "parquet") -> str | None:
+    """Drop the table if present and create it again, empty, with declared columns.
+
+    An external table is placed in a new sub-folder of ``location``: dropping
+    an external table keeps its files, so reusing the old folder would bring
+    the replaced rows back.  Nothing is deleted; returns the folder used.
+    """
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    create_table_if_absent(spark, name, columns, location, fmt)
+    target = f"{location.rstrip('/')}/{uuid.uuid4().hex}" if location else None
+    create_table_if_absent(spark, name, columns, target, fmt)
+    return target
 
 
 def append_new_keys(spark: SparkSession, rows: DataFrame, table: str, key: Column) -> DataFrame:

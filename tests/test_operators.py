@@ -265,3 +265,29 @@ def test_api_etl_pipeline_loads_once(spark, tmp_path):
     rows = loaded.collect()
     assert len(rows) == 1 and rows[0]["media_type"] == "video"
     assert rows[0]["media_date"] == dt.date(2024, 5, 6)
+
+
+def test_table_replace_twice_keeps_one_copy(spark, tmp_path, sf001):
+    from martlake.plans.cleaning import replace_payments_table
+    payments = spark.read.parquet(os.path.join(sf001, "order_payments.parquet"))
+    table = unique_name("payments")
+    for _ in range(2):
+        out = replace_payments_table(spark, payments, table, str(tmp_path / "payments"))
+    assert out.count() == payments.count()
+    assert dict(out.dtypes)["payment_value"] == "float"
+    files_written = [f for _, _, fs in os.walk(tmp_path / "payments") for f in fs
+                     if f.endswith(".parquet")]
+    assert len(files_written) >= 2 * -(-payments.count() // 500)
+
+
+def test_external_tables_and_ctas(spark, tmp_path):
+    csv = tmp_path / "in.csv"
+    csv.write_text("id,name\n1,a\n2,b\n")
+    name = unique_name("ext_csv")
+    tables.external_csv_table(spark, name, str(csv), "id int, name string")
+    assert spark.table(name).count() == 2
+    copy = unique_name("ctas")
+    tables.create_table_as(spark, copy, f"SELECT * FROM {name}", location=str(tmp_path / "copy"),
+                           options={"compression": "snappy"})
+    assert sorted(r["name"] for r in spark.table(copy).collect()) == ["a", "b"]
+    assert any(f.endswith(".snappy.parquet") for f in os.listdir(tmp_path / "copy"))
