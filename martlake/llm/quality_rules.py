@@ -196,7 +196,10 @@ def judge_quality(docs: DataFrame, rules: list[Rule]) -> DataFrame:
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the learnt rules keep, with their own columns."""
-    return judge_quality(docs, fit_rules(docs, labels)).where("kept").select("row.*")
+    judged = judge_quality(docs, fit_rules(docs, labels))
+    # A filter on "kept" alone would move below the statistics, with their
+    # expressions written out in it many times over.  It can't pass row numbers.
+    return judged.withColumn("at", F.monotonically_increasing_id()).where("kept and at >= 0").select("row.*")
 
 
 def run_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
