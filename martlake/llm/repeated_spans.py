@@ -116,14 +116,16 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     ``doc_id`` keeps all its words.  NULL has no words.  Further columns are
     left out.
     """
-    texts = docs.select("doc_id", "text")
-    keys = texts.select("doc_id", F.md5("text").alias("key")).where("doc_id is not null and key is not null")
+    # The same filter everywhere lets Spark move the texts once for all joins.
+    texts = docs.select("doc_id", "text").where("doc_id is not null")
+    keys = texts.select("doc_id", F.md5("text").alias("key")).where("key is not null")
     first = keys.groupBy("key").agg(F.min("doc_id").alias("first"))
     copies = keys.join(first, "key").where("doc_id > first").select("doc_id").distinct().checkpoint()
     places = repeated_places(texts.join(copies, "doc_id", "left_anti"))
     marks = places.withColumn("copy", F.lit(False)).unionByName(
         copies.select("doc_id", F.lit(None).cast("array<int>").alias("places"), F.lit(True).alias("copy")))
-    return texts.join(marks, "doc_id", "left").mapInArrow(
+    unnamed = docs.select("doc_id", "text", F.lit(None).cast("array<int>").alias("places"), F.lit(False).alias("copy"))
+    return texts.join(marks, "doc_id", "left").union(unnamed.where("doc_id is null")).mapInArrow(
         without_repeats, "doc_id long, n_words long, n_removed long, kept string")
 
 
