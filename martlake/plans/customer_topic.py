@@ -14,6 +14,15 @@ from martlake.sources.extracts import Extracts
 from martlake.streaming import customers
 
 
+def _topic_table(base: str) -> str:
+    """The topic's table as a stream source.
+
+    The pattern matches only the table itself; a stream reads what a pattern
+    matches, be it one file or a folder of part files.
+    """
+    return f"{base.rstrip('/')}/order_events.parque[t]"
+
+
 def run_customer_publish(spark: SparkSession, base: str) -> DataFrame:
     """Publish the well-formed export lines to a topic folder; returns the messages."""
     messages, _ = customers.publish_customers(spark, Extracts(spark, base).customer_csv_lines,
@@ -23,8 +32,7 @@ def run_customer_publish(spark: SparkSession, base: str) -> DataFrame:
 
 def run_customer_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Consume the customer topic into a records table; returns the good records."""
-    paths = customers.ingest_customer_stream(spark, base, fresh_dir(spark, "customer-ingest"),
-                                             file_pattern="order_events.parquet")
+    paths = customers.ingest_customer_stream(spark, _topic_table(base), fresh_dir(spark, "customer-ingest"))
     table = customers.register_records_table(spark, unique_name("customer_records"),
                                              paths["records"])
     return spark.table(table).select(*customers.INGEST_COLUMNS)
@@ -32,8 +40,7 @@ def run_customer_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
 
 def run_customer_stream_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Merge the customer topic into a current-state table; returns its latest version."""
-    table = customers.upsert_customer_stream(spark, base, fresh_dir(spark, "customer-state"),
-                                             file_pattern="order_events.parquet")
+    table = customers.upsert_customer_stream(spark, _topic_table(base), fresh_dir(spark, "customer-state"))
     return spark.table(customers.register_state_view(spark, unique_name("customer_state"), table))
 
 

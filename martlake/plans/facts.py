@@ -135,7 +135,7 @@ def order_facts(orders: DataFrame, lines: DataFrame, products: DataFrame, seller
     # adaptive execution may split an order with very many lines.
     line_rows = (lines.select("order_id", "order_item_id", "product_id", "seller_id",
                               "price", "freight_value")
-                 .dropDuplicates(["order_id", "order_item_id"]))
+                 .distinct())
     joined = line_rows.join(order_level, "order_id", "inner")
 
     product_rows = products.select("product_id", "product_category_name")

@@ -229,7 +229,7 @@ def category_revenue(facts: DataFrame, lookup: DataFrame) -> DataFrame:
     agg = per_seller.groupBy("product_category_name").agg(
         F.sum("_lines").alias("line_count"), F.sum("_sum").cast("double").alias("revenue"),
         F.count(F.lit(1)).alias("sellers"))
-    return (agg.join(F.broadcast(names), "product_category_name", "left")
+    return (agg.join(names, "product_category_name", "left")
             .select("product_category_name", "product_category_name_english", "line_count",
                     "revenue", "sellers")
             .orderBy(F.desc_nulls_last("revenue"), F.asc_nulls_first("product_category_name")))

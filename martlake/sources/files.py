@@ -45,9 +45,11 @@ def csv_read_mode(spark: SparkSession, path: str, schema: T.StructType | str, mo
     PERMISSIVE keeps malformed records with NULL in fields that fail and the
     raw text in ``corrupt_column``; DROPMALFORMED drops them; FAILFAST raises
     on the first one.  Quoting is off and fields are trimmed.
+    Whole lines are parsed whatever columns a query selects, so a count sees the
+    same malformed lines as the rows do.
     """
     opts = dict(header=header, mode=mode, dateFormat="yyyy-MM-dd", quote="\u0000",
-                ignoreLeadingWhiteSpace=True, ignoreTrailingWhiteSpace=True)
+                ignoreLeadingWhiteSpace=True, ignoreTrailingWhiteSpace=True, columnPruning=False)
     opts.update(options)
     st = _with_corrupt(schema, corrupt_column) if mode == "PERMISSIVE" else schema
     if mode == "PERMISSIVE":

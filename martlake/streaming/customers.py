@@ -171,7 +171,9 @@ def upsert_customer_stream(spark: SparkSession, source: str, out: str,
                            ["version", "bucket"])
                      .select(*STATE_COLUMNS, "bucket"))
             merged = latest_per_customer(older.unionByName(incoming)).withColumn("bucket", bucket_of)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":  # only the first batch finds no state
+                raise
             merged = incoming
         _write_version(merged, table, batch_id)
         (spark.createDataFrame([(batch_id, b) for b in touched], "version long, bucket int")

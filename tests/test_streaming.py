@@ -86,3 +86,18 @@ def test_kafka_rows_map_to_events(spark):
     (event,) = kafka_events(rows).collect()
     assert event["msg_offset"] == 5 and event["msg_key"] == bytearray(b"1")
     assert decode_messages(kafka_events(rows)).first()["good"]
+
+
+def test_registered_streams_read_a_file_and_a_folder_alike(spark, sf001, tmp_path):
+    from martlake.plans import customer_topic
+    spark.read.parquet(f"{sf001}/order_events.parquet").repartition(3).write.parquet(f"{tmp_path}/order_events.parquet")
+    for job in (customer_topic.run_customer_stream_ingest, customer_topic.run_customer_stream_upsert):
+        whole, parts = job(spark, sf001), job(spark, str(tmp_path))
+        assert whole.count() > 0
+        assert whole.exceptAll(parts).isEmpty() and parts.exceptAll(whole).isEmpty()
+
+
+def test_dropped_lines_do_not_depend_on_the_columns(spark, sf001):
+    from martlake.plans.customer_exports import run_csv_dropmalformed_read
+    rows = run_csv_dropmalformed_read(spark, sf001)
+    assert rows.count() == len(rows.collect())
