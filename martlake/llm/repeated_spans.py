@@ -103,8 +103,8 @@ def repeated_places(texts: DataFrame) -> DataFrame:
     twice = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     near = found.join(twice, "anchor").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
     near = texts.join(near, "doc_id").mapInArrow(windows, "window long, doc_id long, place int")
-    first = near.groupBy("window").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = near.join(first.select("window", "first"), "window").where(F.struct("doc_id", "place") > F.col("first"))
+    first = near.groupBy("window").agg(F.min(F.struct("doc_id", "place")).alias("first"))
+    later = near.join(first, "window").where(F.struct("doc_id", "place") > F.col("first"))
     return later.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
 
 
