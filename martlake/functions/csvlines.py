@@ -28,12 +28,14 @@ CUSTOMER_SCHEMA = ("customer_id long, name string, city string, state string, co
 WHOLE_NUMBER = r"^[+-]?[0-9]+$"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
+WHITE_SPACE = " \t\n\x0b\f\r"
+
 
 def split_fields(line: str | Column, trim: bool = False) -> Column:
     """The comma-separated fields of a line (every comma splits)."""
     c = F.col(line) if isinstance(line, str) else line
     parts = F.split(c, ",", -1)
-    return F.transform(parts, lambda x: F.trim(x)) if trim else parts
+    return F.transform(parts, lambda x: F.btrim(x, F.lit(WHITE_SPACE))) if trim else parts
 
 
 def whole_number(text: Column) -> Column:

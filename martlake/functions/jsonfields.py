@@ -11,13 +11,21 @@ def _c(col: str | Column) -> Column:
 
 
 def is_json_object(col: str | Column) -> Column:
-    """True when the text is a valid JSON object (not an array, scalar or junk)."""
-    return F.json_object_keys(_c(col)).isNotNull()
+    """True when the whole text is one JSON object with unique keys.
+
+    Arrays, scalars, single quotes, text after the object and invalid UTF-8
+    don't count; nor does NULL.
+    """
+    text = _c(col)
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull() & alone
+                      & F.try_parse_json(text).isNotNull(), F.lit(False))
 
 
 def has_key(col: str | Column, key: str) -> Column:
     """True when the text is a JSON object with ``key`` at its top level."""
-    return F.coalesce(F.array_contains(F.json_object_keys(_c(col)), key), F.lit(False))
+    return is_json_object(col) & F.coalesce(F.array_contains(F.json_object_keys(_c(col)), key),
+                                            F.lit(False))
 
 
 def field(col: str | Column, *keys: str) -> Column:

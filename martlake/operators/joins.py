@@ -113,42 +113,40 @@ def bucketed_join(left_table: DataFrame, right_table: DataFrame, key: str | list
     return left_table.hint("merge").join(right_table, key, how)
 
 
-def hot_keys(df: DataFrame, key: str, share: float) -> list:
-    """Keys that hold more than ``share`` of the rows of ``df``.
+def hot_keys(df: DataFrame, key: str, share: float) -> dict:
+    """Keys that hold more than ``share`` of the rows of ``df``, with their rows.
 
     One job: rows are counted per key (with map-side partial counts), the
     per-key counts are summed for the total, and the shared shuffle is
-    reused.  At most ``1 / share`` keys qualify, so the list that reaches the
-    driver is bounded whatever the data size.
+    reused.  Fewer than ``1 / share`` keys qualify, so what reaches the
+    driver is bounded whatever the data size.  NULL joins nothing and is left out.
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n").alias("_total"))
     rows = (counts.crossJoin(F.broadcast(total))
-            .where(F.col("_n") > F.col("_total") * F.lit(share))
-            .select(key).limit(int(1 / share) + 1).collect())
-    return [r[0] for r in rows]
+            .where((F.col("_n") > F.col("_total") * F.lit(share)) & F.col(key).isNotNull())
+            .select(key, "_n").collect())
+    return {r[0]: r[1] for r in rows}
 
 
-def skew_join(left: DataFrame, right: DataFrame, key: str, salts: int = 16,
-              how: str = "inner", share: float = 0.01,
-              hot: list | None = None) -> DataFrame:
-    """Equi-join that spreads the rows of hot keys over ``salts`` tasks.
+def skew_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner",
+              share: float = 0.01, rows_per_task: int = 1_000_000) -> DataFrame:
+    """Equi-join that spreads the rows of each hot key over several tasks.
 
-    Left rows of a hot key get a salt from a hash of the whole row; the right
-    rows of that key are copied once per salt.  Other keys keep salt 0 and are
-    not copied.  The output equals ``left.join(right, key, how)``.
+    A hot key gets one salt per ``rows_per_task`` of its left rows, at least
+    two, chosen by a hash of the whole row; its right rows are copied once per
+    salt.  Other keys keep salt 0 and are not copied.  The output equals
+    ``left.join(right, key, how)``.
     """
     if how not in ("inner", "left"):
         raise ValueError("salting replicates the right side, so only inner and left joins")
-    hot = hot_keys(left, key, share) if hot is None else hot
+    hot = hot_keys(left, key, share)
     if not hot:
         return left.join(right, key, how)
-    hot_col = F.col(key).isin(hot)
+    salts = F.lit(1)
+    for value, rows in hot.items():
+        salts = F.when(F.col(key) == F.lit(value), max(2, -(-rows // rows_per_task))).otherwise(salts)
     row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in left.columns])
-    salted_left = left.withColumn(
-        "_salt", F.when(hot_col, F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("int"))
-    salted_right = right.withColumn(
-        "_salt",
-        F.explode(F.when(hot_col, F.sequence(F.lit(0), F.lit(salts - 1)))
-                  .otherwise(F.array(F.lit(0)))))
+    salted_left = left.withColumn("_salt", F.pmod(row_hash, salts).cast("int"))
+    salted_right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), (salts - 1).cast("int"))))
     return salted_left.join(salted_right, [key, "_salt"], how).drop("_salt")

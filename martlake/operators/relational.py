@@ -85,26 +85,13 @@ def limit_rows(df: DataFrame, n: int, order_by: list[Column | str]) -> DataFrame
     return df.orderBy(*order_by).limit(n)
 
 
-def top_k_distinct(df: DataFrame, k: int, order_by: list[Column], start: int = 4) -> DataFrame:
-    """The first k distinct rows of ``df`` in the stated order, without a shuffle
-    of the whole table.
-
-    The first ``k * m`` rows in order (a per-partition top-N and a merge)
-    contain the first k distinct rows as soon as they hold k distinct rows;
-    ``m`` starts at ``start`` and doubles until they do or the table is
-    exhausted.  Only those rows reach the driver, and the result is built
-    from them.
+def top_k_distinct(df: DataFrame, k: int, order_by: list[Column]) -> DataFrame:
+    """The first k distinct rows of ``df`` in the stated order.
+
+    Copies collapse inside each map task before the shuffle, so rows repeated
+    very often cost no more than others.
     """
-    m = start
-    while True:
-        head = df.orderBy(*order_by).limit(k * m)
-        rows = head.collect()
-        distinct = list(dict.fromkeys(tuple(r) for r in rows))
-        if len(distinct) >= k or len(rows) < k * m:
-            break
-        m *= 2
-    picked = df.sparkSession.createDataFrame(distinct, df.schema)
-    return picked.orderBy(*order_by).limit(k)
+    return df.distinct().orderBy(*order_by).limit(k)
 
 
 def tail_rows(df: DataFrame, n: int, order_by: list[Column]) -> DataFrame:

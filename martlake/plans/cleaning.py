@@ -98,17 +98,15 @@ def _bounded_text(col: str, limit: int):
 
 
 def replace_payments_table(spark: SparkSession, payments: DataFrame, table: str,
-                           location: str | None = None, batch_rows: int = 500) -> DataFrame:
-    """Drop and recreate the typed payments table, then fill it with every
-    payment row, at most ``batch_rows`` rows per committed file."""
+                           location: str | None = None) -> DataFrame:
+    """Drop and recreate the typed payments table, then fill it with every payment row."""
     folder = replace_table(spark, table, PAYMENT_TABLE_COLUMNS, location)
     typed = payments.select(
         _bounded_text("order_id", 50), F.col("payment_sequential").cast("int"),
         _bounded_text("payment_type", 20), F.col("payment_installments").cast("int"),
         F.col("payment_value").cast("float"))
     if folder:
-        (typed.write.mode("append").option("maxRecordsPerFile", batch_rows)
-         .format("parquet").save(folder))
+        typed.write.mode("append").parquet(folder)
         spark.catalog.refreshTable(table)
     else:
         typed.write.insertInto(table)

@@ -59,24 +59,20 @@ def largest_lines(lines: DataFrame, n: int = 5) -> DataFrame:
 
 # ---------------------------------------------------------------- exports as files
 
-def write_export_files(lines: DataFrame, folder: str, data_only: bool,
-                       writers_per_file: int = 4) -> str:
+def write_export_files(lines: DataFrame, folder: str, data_only: bool) -> str:
     """Write the export lines as CSV text under ``folder``, one sub-folder per
     export file name.
 
     ``data_only`` writes only data lines, each prefixed with its line id so a
-    typed read can be traced back; each export's lines are spread over at most
-    ``writers_per_file`` tasks, so a large export is written in parallel and a
-    small one does not leave a file per task.  Otherwise the lines are
-    written as they came, in line order, one file per export (the header is
-    its first line, so it cannot be split).
+    typed read can be traced back; Spark splits large exports over tasks by
+    their size.  Otherwise the lines are written as they came, in line order,
+    one file per export (the header is its first line, so it cannot be split).
     """
     if data_only:
-        spread = F.pmod(F.xxhash64("line_id"), F.lit(writers_per_file))
         body = (lines.where(csvlines.is_data_line("line"))
-                .repartition("file_name", spread)
                 .select("file_name", F.concat_ws(",", F.col("line_id").cast("string"),
-                                                 F.col("line")).alias("value")))
+                                                 F.col("line")).alias("value"))
+                .hint("rebalance", F.col("file_name")))
     else:
         body = (lines.repartition("file_name")
                 .sortWithinPartitions("file_name", "line_number")
@@ -100,13 +96,13 @@ def _required_present() -> F.Column:
 
 def csv_permissive_read(spark: SparkSession, lines: DataFrame, folder: str) -> DataFrame:
     """Typed rows of every data line; malformed lines keep their raw text."""
-    df = _typed_read(spark, write_export_files(lines, folder, True), "PERMISSIVE")
-    raw = F.regexp_extract(F.col("corrupt_record"), r"^[^,]*,(.*)$", 1)
-    rebuilt = F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit(""))
-                                 for c in CUSTOMER_COLUMNS])
-    corrupt = (F.when(F.col("corrupt_record").isNotNull(), raw)
-               .when(~_required_present(), rebuilt))
-    return df.select("line_id", *CUSTOMER_COLUMNS, corrupt.alias("corrupt_record"))
+    written = spark.read.text(write_export_files(lines, folder, True), lineSep="\n",
+                              recursiveFileLookup=True)
+    raw = written.select(F.substring_index("value", ",", 1).cast("long").alias("line_id"),
+                         F.expr("substring(value, instr(value, ',') + 1)").alias("line"))
+    corrupt = F.when(~F.coalesce("well_formed", F.lit(False)), F.col("line"))
+    return csvlines.parse_strict(raw).select("line_id", *CUSTOMER_COLUMNS,
+                                             corrupt.alias("corrupt_record"))
 
 
 def csv_dropmalformed_read(spark: SparkSession, lines: DataFrame, folder: str) -> DataFrame:
@@ -136,8 +132,7 @@ def require_valid_exports(report: DataFrame) -> None:
 
     Only the failing files' names and first bad lines reach the driver.
     """
-    bad = (report.where(~F.col("ok")).orderBy("file_name")
-           .select("file_name", "first_bad_line").limit(100).collect())
+    bad = report.where(~F.col("ok")).orderBy("file_name").select("file_name", "first_bad_line").collect()
     if bad:
         listing = ", ".join(f"{r['file_name']} (line {r['first_bad_line']})" for r in bad)
         raise ExportValidationError(f"malformed customer export lines in: {listing}")
@@ -154,14 +149,18 @@ def csv_failfast_load(spark: SparkSession, lines: DataFrame, folder: str) -> Dat
 
 def csv_folder_load(spark: SparkSession, lines: DataFrame, folder: str,
                     view_prefix: str = "customer_export") -> tuple[DataFrame, dict[str, str]]:
-    """Write each export as a file, register one view per file, and report
-    per file its rows (non-empty lines after the first) and whether it loaded.
+    """Write each export as a file, then load them all (see ``load_export_files``)."""
+    return load_export_files(spark, write_export_files(lines, folder, False), view_prefix)
 
-    All files are read in one pass with corrupt files skipped; a listed file
-    with no counted rows and a failed read is reported as not loaded.
+
+def load_export_files(spark: SparkSession, folder: str,
+                      view_prefix: str = "customer_export") -> tuple[DataFrame, dict[str, str]]:
+    """Register one view per export file, and report per file its rows
+    (non-empty lines after the first) and whether it loaded.
+
+    A file that cannot be read is reported with NULL rows; the others load.
     """
-    write_export_files(lines, folder, False)
-    listing = (files.list_files(spark, folder, "*.txt")
+    listing = (files.list_files(spark, folder, "*.txt*")
                .select(F.regexp_extract("path", r"file_name=([^/]+)/[^/]*$", 1).alias("file_name"),
                        "path", "length"))
     header_schema = ", ".join(f"`{c}` string" for c in csvlines.CUSTOMER_FIELDS)
@@ -170,13 +169,17 @@ def csv_folder_load(spark: SparkSession, lines: DataFrame, folder: str,
                      ignoreCorruptFiles=True)
             .csv(folder)
             .withColumn("path", F.col("_metadata.file_path")))
-    counts = rows.groupBy("path").agg(F.count(F.lit(1)).alias("_rows"))
     # A readable file yields at least its first line as text; a file that
-    # fails to read yields nothing and is reported as not loaded.
-    readable = (spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=True)
-                .text(folder).groupBy(F.col("_metadata.file_path").alias("path")).count())
-    per_path = (listing.join(readable, "path", "left").join(counts, "path", "left")
-                .withColumn("_loaded", F.col("count").isNotNull() | (F.col("length") == 0)))
+    # fails to read yields nothing and is reported as not loaded.  Each file is
+    # in line order, so the first line is the one at the file's start: the
+    # first row of the split that begins there.
+    text = (spark.read.options(lineSep="\n", recursiveFileLookup=True, ignoreCorruptFiles=True).text(folder)
+            .select("value", F.col("_metadata.file_path").alias("path"),
+                    F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("at")))
+    readable = text.groupBy("path").agg(
+        (F.count_if(F.col("value") != "") - F.min_by(F.col("value") != "", "at").cast("int")).alias("_rows"))
+    per_path = (listing.join(readable, "path", "left")
+                .withColumn("_loaded", F.col("_rows").isNotNull() | (F.col("length") == 0)))
     report = (per_path.groupBy("file_name")
               .agg(F.bool_and("_loaded").alias("loaded"), F.sum("_rows").alias("_rows"))
               .withColumn("rows", F.when(F.col("loaded"), F.coalesce("_rows", F.lit(0)))))
@@ -291,7 +294,7 @@ SELECT line_id, file_name, line_number, line, f,
        AND regexp_matches(f[6], '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
        AND try_strptime(f[6], '%Y-%m-%d') IS NOT NULL
        AND lower(f[7]) IN ('true', 'false') AS ok
-FROM (SELECT *, list_transform(string_split(line, ','), lambda x: trim(x)) AS f
+FROM (SELECT *, list_transform(string_split(line, ','), lambda x: trim(x, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS f
       FROM customer_csv_lines
       WHERE line <> '' AND line <> 'customer_id,name,city,state,country,registration_date,is_active')
 """

@@ -8,6 +8,7 @@ folder under the work folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martlake.session import fresh_dir, unique_name
 from martlake.sources.extracts import Extracts
@@ -24,9 +25,18 @@ def _topic_table(base: str) -> str:
 
 
 def run_customer_publish(spark: SparkSession, base: str) -> DataFrame:
-    """Publish the well-formed export lines to a topic folder; returns the messages."""
-    messages, _ = customers.publish_customers(spark, Extracts(spark, base).customer_csv_lines,
-                                              fresh_dir(spark, "customer-topic"))
+    """Publish the well-formed export lines to a topic folder; returns the messages.
+
+    The number of delivered messages goes to ``delivery`` beside the topic.
+    """
+    return publish_with_report(spark, Extracts(spark, base).customer_csv_lines,
+                               fresh_dir(spark, "customer-topic"))
+
+
+def publish_with_report(spark: SparkSession, lines: DataFrame, folder: str) -> DataFrame:
+    """Publish to ``folder/topic`` and write the delivered count to ``folder/delivery``."""
+    messages, delivered = customers.publish_customers(spark, lines, f"{folder}/topic")
+    spark.range(1).select(F.lit(delivered).cast("long").alias("delivered")).write.json(f"{folder}/delivery")
     return messages
 
 
@@ -78,7 +88,7 @@ FROM (SELECT *, row_number() OVER (PARTITION BY customer_id
 
 CUSTOMER_PUBLISH_SQL = r"""
 WITH s AS (
-  SELECT line_id, list_transform(string_split(line, ','), lambda x: trim(x)) AS f
+  SELECT line_id, list_transform(string_split(line, ','), lambda x: trim(x, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS f
   FROM customer_csv_lines
   WHERE line <> '' AND line <> 'customer_id,name,city,state,country,registration_date,is_active'),
 ok AS (

@@ -148,7 +148,11 @@ def order_facts(orders: DataFrame, lines: DataFrame, products: DataFrame, seller
 def order_facts_raw(orders: DataFrame, lines: DataFrame, products: DataFrame,
                     sellers: DataFrame, buyers: DataFrame, geo: DataFrame,
                     reviews: DataFrame, payments: DataFrame) -> DataFrame:
-    """The join chain with no reduction: repeated keys fan out."""
+    """The join chain with no reduction: repeated keys fan out.
+
+    Tables keyed by order join together, and geo points, which multiply the
+    rows most, come last, so multiplied rows are never shuffled again.
+    """
     o = orders.select("order_id", "customer_id")
     b = buyers.select("customer_id", "customer_zip_code_prefix")
     g = geo.select(F.col("geolocation_zip_code_prefix").alias("customer_zip_code_prefix"),
@@ -157,12 +161,12 @@ def order_facts_raw(orders: DataFrame, lines: DataFrame, products: DataFrame,
     p = payments.select("order_id", "payment_sequential", "payment_value")
     facts = (lines.select("order_id", "order_item_id", "product_id", "seller_id", "price")
              .join(o, "order_id", "inner")
+             .join(r, "order_id", "left")
+             .join(p, "order_id", "left")
              .join(products.select("product_id"), "product_id", "inner")
              .join(sellers.select("seller_id"), "seller_id", "inner")
              .join(b, "customer_id", "inner")
-             .join(g, "customer_zip_code_prefix", "left")
-             .join(r, "order_id", "left")
-             .join(p, "order_id", "left"))
+             .join(g, "customer_zip_code_prefix", "left"))
     return facts.select("order_id", "order_item_id", "product_id", "seller_id", "customer_id",
                         "price", "geolocation_lat", "geolocation_lng", "review_id",
                         "review_score", "payment_sequential", "payment_value")

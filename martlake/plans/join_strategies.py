@@ -24,14 +24,14 @@ ORDER_COLUMNS = ["order_id", "order_status", "order_purchase_timestamp"]
 
 
 def lines_with_sellers(lines: DataFrame, sellers: DataFrame, strategy: str = "broadcast",
-                       salts: int = 8, hot_share: float = 0.02) -> DataFrame:
+                       hot_share: float = 0.02) -> DataFrame:
     """Each order line whose seller exists, with the seller's city and state."""
     left = lines.select(*LINE_COLUMNS)
     right = sellers.select(*SELLER_COLUMNS)
     if strategy == "broadcast":
         out = joins.broadcast_join(left, right, "seller_id", "inner")
     elif strategy == "skew":
-        out = joins.skew_join(left, right, "seller_id", salts=salts, share=hot_share)
+        out = joins.skew_join(left, right, "seller_id", share=hot_share)
     else:
         out = joins.inner_join(left, right, "seller_id")
     return out.select(*LINE_COLUMNS, "seller_city", "seller_state")

@@ -38,10 +38,14 @@ SILVER_COLUMNS = ["order_id", "customer_id", "order_status", "order_purchase_tim
                   "product_category_name", "product_category_name_english"]
 
 # CSV options under which bronze holds the sources exactly: microsecond stamps,
-# and leading or trailing spaces in text kept on write and on read.
+# spaces around text kept, line breaks inside quotes, and NULL told from empty text.
 CSV_LAKE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
                     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-                    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+                    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+                    "multiLine": True, "nullValue": "\\N", "escape": '"', "quoteAll": True}
+
+# A file with line breaks in its fields is read by one task, so its size is bounded.
+ROWS_PER_BRONZE_FILE = 1_000_000
 
 
 def land_bronze(sources: dict[str, DataFrame], bronze: str) -> dict[str, str]:
@@ -54,7 +58,8 @@ def land_bronze(sources: dict[str, DataFrame], bronze: str) -> dict[str, str]:
 
 
 def _land(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").options(header=True, **CSV_LAKE_OPTIONS).csv(path)
+    (df.write.mode("overwrite")
+     .options(header=True, maxRecordsPerFile=ROWS_PER_BRONZE_FILE, **CSV_LAKE_OPTIONS).csv(path))
 
 
 def read_bronze(spark: SparkSession, path: str, schema) -> DataFrame:

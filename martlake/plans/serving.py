@@ -75,11 +75,10 @@ def delivered_csv_export(spark: SparkSession, facts: DataFrame, folder: str) ->
     return spark.read.schema(DELIVERED_EXPORT_SCHEMA).options(header=True, sep="|").csv(folder)
 
 
-def fact_partitioned_write(spark: SparkSession, facts: DataFrame, folder: str,
-                           writers_per_month: int = 4) -> DataFrame:
+def fact_partitioned_write(spark: SparkSession, facts: DataFrame, folder: str) -> DataFrame:
     """Facts as Parquet in one sub-folder per purchase year and month.
 
-    Rows are spread over at most ``writers_per_month`` tasks per month, so a
+    Rows are gathered by month and large months split by their size, so a
     peak month neither lands in one task nor leaves one file per task in
     every folder.  Overwrite replaces earlier output.  Returns the folder
     read back.
@@ -87,8 +86,7 @@ def fact_partitioned_write(spark: SparkSession, facts: DataFrame, folder: str,
     ts = F.col("order_purchase_timestamp")
     rows = facts.select("order_id", "order_item_id", "seller_id", "price",
                         F.year(ts).alias("year"), F.month(ts).alias("month"))
-    spread = F.pmod(F.xxhash64("order_id", "order_item_id"), F.lit(writers_per_month))
-    rows = rows.repartition("year", "month", spread)
+    rows = rows.hint("rebalance", F.col("year"), F.col("month"))
     parquet_write(rows, folder, mode="overwrite", partition_by=["year", "month"])
     return spark.read.parquet(folder).select("order_id", "order_item_id", "seller_id", "price",
                                              F.col("year").cast("int"), F.col("month").cast("int"))

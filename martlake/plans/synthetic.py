@@ -1,7 +1,7 @@
-"""Synthetic tables sized from the data at hand.
+"""Generated tables sized from the data at hand.
 
-The target size is the text volume of the customer export lines, so the
-generated tables grow with the extracts they stand in for.
+Each table gets the text volume of the customer export lines, so the generated
+marketplace grows with the extracts that it stands in for.
 """
 
 from __future__ import annotations
@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake.session import fresh_dir
+from martlake.sources import synth
 from martlake.sources.extracts import Extracts
 from martlake.sources.files import list_files
-from martlake.sources.synth import SYNTH_TABLES, synth_to_size
 
 
 def export_size_mb(lines: DataFrame) -> float:
@@ -25,14 +25,13 @@ def export_size_mb(lines: DataFrame) -> float:
 
 def run_synth_to_size(spark: SparkSession, base: str) -> DataFrame:
     """Generate the five tables at the export size; report rows and CSV bytes."""
-    size = round(export_size_mb(Extracts(spark, base).customer_csv_lines), 3)
-    written = synth_to_size(spark, [size], fresh_dir(spark, "synthetic"))[size]
+    x = Extracts(spark, base)
+    size = round(export_size_mb(x.customer_csv_lines), 3)
+    values = synth.vocabulary(x.buyers, x.category_names, x.order_payments, x.shop_orders)
     parts = []
-    for name in SYNTH_TABLES:
-        rows = spark.read.options(header=True).csv(written[name]).agg(
-            F.count(F.lit(1)).alias("rows"))
-        size_bytes = list_files(spark, written[name], "*.csv").agg(
-            F.sum("length").alias("csv_bytes"))
-        parts.append(rows.crossJoin(size_bytes).select(
+    for name, path in synth.write_marketplace(spark, fresh_dir(spark, "synthetic"), size, values).items():
+        rows = spark.read.csv(path, header=True).agg(F.count("*").alias("rows"))
+        written = list_files(spark, path, "*.csv").agg(F.sum("length").alias("csv_bytes"))
+        parts.append(rows.crossJoin(written).select(
             F.lit(name).alias("table_name"), F.lit(size).alias("target_mb"), "rows", "csv_bytes"))
     return reduce(DataFrame.unionByName, parts)

@@ -1,121 +1,105 @@
-"""Seeded synthetic commerce tables: customers, orders, items, payments, shippings.
+"""A made-up marketplace of any size whose values come from real tables.
 
-Every value is a function of (row id, seed, column), computed with Spark's
-64-bit hash, so the tables are the same whatever the partition count and
-any slice can be regenerated on its own.  Foreign keys point at existing ids.
+States, categories, payment types and order statuses are those that the given
+extracts hold, so queries that filter or group by them also work on the
+generated tables.  A row depends only on its number and the seed: partitions
+can be computed again anywhere, and tables are the same on every cluster.
 """
 
 from __future__ import annotations
 
-import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Value lists of the generated columns.
-CITIES = ["Mumbai", "Delhi", "Bangalore", "Chennai", "Kolkata", "Hyderabad", "Pune", "Ahmedabad"]
-STATES = ["Maharashtra", "Delhi", "Karnataka", "Tamil Nadu", "West Bengal", "Telangana", "Gujarat"]
-COUNTRY = "India"
-ORDER_STATUSES = ["Pending", "Shipped", "Delivered", "Cancelled"]
-ITEM_CATEGORIES = ["Electronics", "Clothing", "Books", "Home", "Sports"]
-PAYMENT_METHODS = ["Credit Card", "Debit Card", "PayPal", "UPI"]
-SHIPPING_METHODS = ["Standard", "Express"]
-
-SYNTH_TABLES = ("customers", "orders", "items", "payments", "shippings")
-
-_UNIT = float(2 ** 53)
-
-
-def _h(seed: int, column: str) -> Column:
-    return F.xxhash64(F.col("id"), F.lit(seed), F.lit(column))
-
-
-def _choice(seed: int, column: str, values: list) -> Column:
-    return F.element_at(F.array(*[F.lit(v) for v in values]),
-                        (F.pmod(_h(seed, column), F.lit(len(values))) + 1).cast("int"))
-
-
-def _uniform(seed: int, column: str, lo: float, hi: float) -> Column:
-    u = F.pmod(_h(seed, column), F.lit(2 ** 53)).cast("double") / F.lit(_UNIT)
-    return F.lit(lo) + F.lit(hi - lo) * u
-
-
-def _int_below(seed: int, column: str, n: int) -> Column:
-    return F.pmod(_h(seed, column), F.lit(n))
-
-
-def _day(seed: int, column: str, start: str) -> Column:
-    return F.date_add(F.lit(start).cast("date"), _int_below(seed, column, 365).cast("int"))
-
-
-def synth_table(spark: SparkSession, name: str, rows: int, seed: int = 42,
-                customers: int | None = None) -> DataFrame:
-    """One generated table of ``rows`` rows; ``customers`` bounds the customer
-    ids that orders refer to (defaults to ``rows``)."""
-    base = spark.range(rows)
-    ident = F.col("id")
-    if name == "customers":
-        return base.select(ident.alias("customer_id"),
-                           F.concat(F.lit("Customer_"), ident).alias("name"),
-                           _choice(seed, "city", CITIES).alias("city"),
-                           _choice(seed, "state", STATES).alias("state"),
-                           F.lit(COUNTRY).alias("country"),
-                           _day(seed, "registration_date", "2023-01-01").alias("registration_date"),
-                           (_int_below(seed, "is_active", 2) == 1).alias("is_active"))
-    if name == "orders":
-        return base.select(ident.alias("order_id"),
-                           _int_below(seed, "customer_id", customers or rows).alias("customer_id"),
-                           _day(seed, "order_date", "2024-01-01").alias("order_date"),
-                           _uniform(seed, "total_amount", 10, 1000).alias("total_amount"),
-                           _choice(seed, "status", ORDER_STATUSES).alias("status"))
-    if name == "items":
-        return base.select(ident.alias("item_id"),
-                           _int_below(seed, "order_id", rows).alias("order_id"),
-                           F.concat(F.lit("Item_"), ident).alias("item_name"),
-                           _choice(seed, "category", ITEM_CATEGORIES).alias("category"),
-                           _uniform(seed, "price", 5, 500).alias("price"))
-    if name == "payments":
-        return base.select(ident.alias("payment_id"),
-                           _int_below(seed, "order_id", rows).alias("order_id"),
-                           _day(seed, "payment_date", "2024-01-01").alias("payment_date"),
-                           _uniform(seed, "amount", 10, 1000).alias("amount"),
-                           _choice(seed, "payment_method", PAYMENT_METHODS).alias("payment_method"))
-    if name == "shippings":
-        return base.select(ident.alias("shipping_id"),
-                           _int_below(seed, "order_id", rows).alias("order_id"),
-                           _day(seed, "shipping_date", "2024-01-01").alias("shipping_date"),
-                           F.concat(F.lit("Address_"), ident).alias("shipping_address"),
-                           _choice(seed, "shipping_method", SHIPPING_METHODS).alias("shipping_method"))
-    raise ValueError(f"unknown synthetic table {name}")
-
-
-def mean_csv_row_bytes(df: DataFrame, sample_rows: int = 10) -> float:
-    """Bytes per row of the first rows written as CSV with a header, the
-    header's share included."""
-    header = len(",".join(df.columns)) + 1
-    sample = df.orderBy(df.columns[0]).limit(sample_rows)
-    line = F.octet_length(F.to_csv(F.struct(*[F.col(c) for c in df.columns]))) + 1
-    row = sample.agg(F.sum(line).alias("b"), F.count(F.lit(1)).alias("n")).first()
-    return (header + (row["b"] or 0)) / max(1, row["n"])
-
-
-def rows_for_size(spark: SparkSession, size_mb: float, seed: int = 42) -> int:
-    """Customer rows needed for a customer CSV of ``size_mb`` megabytes."""
-    per_row = mean_csv_row_bytes(synth_table(spark, "customers", 10000, seed))
-    return max(1, math.ceil(size_mb * 1024 * 1024 / per_row))
-
-
-def synth_to_size(spark: SparkSession, sizes_mb: list[float], out: str,
-                  seed: int = 42) -> dict[float, dict[str, str]]:
-    """Write the five tables as CSV for each target size under ``out/<size>MB``."""
-    written = {}
-    for size in sizes_mb:
-        n = rows_for_size(spark, size, seed)
-        folder = f"{out}/{size:g}MB"
-        written[size] = {}
-        for name in SYNTH_TABLES:
-            path = f"{folder}/{name}"
-            (synth_table(spark, name, n, seed, customers=n)
-             .write.mode("overwrite").options(header=True).csv(path))
-            written[size][name] = path
-    return written
+TABLES = ("shoppers", "purchases", "purchase_lines", "settlements", "parcels")
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """The values that generated columns draw from."""
+
+    states: list[str]
+    categories: list[str]
+    payment_types: list[str]
+    statuses: list[str]
+
+
+def common_values(df: DataFrame, column: str, most: int = 100) -> list[str]:
+    """The most frequent texts of a column, ``most`` at the most."""
+    counts = df.where(F.col(column).isNotNull()).groupBy(column).count()
+    return [r[0] for r in counts.orderBy(F.desc("count"), column).limit(most).collect()]
+
+
+def vocabulary(buyers: DataFrame, categories: DataFrame, payments: DataFrame,
+               orders: DataFrame) -> Vocabulary:
+    """Read the values from the extracts."""
+    return Vocabulary(common_values(buyers, "customer_state"),
+                      common_values(categories, "product_category_name"),
+                      common_values(payments, "payment_type"),
+                      common_values(orders, "order_status"))
+
+
+def generate(spark: SparkSession, table: str, rows: int, values: Vocabulary,
+             parents: int | None = None, seed: int = 7, step: int = 1) -> DataFrame:
+    """Rows 0, ``step``, 2 * ``step`` ... below ``rows`` of one table.
+
+    ``parents`` is the size of the table that the second column refers to
+    (``rows`` if not given).  A column without known values is NULL.
+    """
+    def draw(what: str, below: int) -> Column:
+        return F.pmod(F.xxhash64("id", F.lit(what), F.lit(seed)), F.lit(below))
+
+    def pick(what: str, known: list[str]) -> Column:
+        if not known:
+            return F.lit(None).cast("string").alias(what)
+        return F.get(F.lit(known), draw(what, len(known)).cast("int")).alias(what)
+
+    def money(what: str) -> Column:
+        # Products of two even draws: many small amounts and a few large ones.
+        return (draw(what, 400) * draw(what + "'", 400) / 100).cast("decimal(12,2)").alias(what)
+
+    def moment(what: str) -> Column:
+        return F.timestamp_seconds(F.lit(1_500_000_000) + draw(what, 2 * 365 * 86400)).alias(what)
+
+    parent = draw("parent", parents or rows)
+    columns = {
+        "shoppers": [F.col("id").alias("shopper"), pick("state", values.states), moment("joined")],
+        "purchases": [F.col("id").alias("purchase"), parent.alias("shopper"),
+                      pick("status", values.statuses), moment("bought")],
+        "purchase_lines": [F.col("id").alias("line"), parent.alias("purchase"),
+                           pick("category", values.categories), money("price")],
+        "settlements": [F.col("id").alias("settlement"), parent.alias("purchase"),
+                        pick("payment_type", values.payment_types), money("paid")],
+        "parcels": [F.col("id").alias("parcel"), parent.alias("purchase"),
+                    pick("destination", values.states), moment("sent")],
+    }
+    return spark.range(0, rows, step).select(*columns[table])
+
+
+def rows_to_fill(spark: SparkSession, table: str, megabytes: float, values: Vocabulary) -> int:
+    """Rows with which the table's CSV text takes about ``megabytes``.
+
+    Row numbers get longer as a table grows, so a second look measures rows
+    spread over the whole range that the first one suggests.
+    """
+    target = megabytes * 2**20
+    rows = 1000
+    for _ in range(2):
+        sample = generate(spark, table, rows, values, step=max(1, rows // 1000))
+        width = sample.select((F.octet_length(F.to_csv(F.struct("*"))) + 1).alias("width"))
+        rows = max(1, round(target / width.agg(F.avg("width")).first()[0]))
+    return rows
+
+
+def write_marketplace(spark: SparkSession, folder: str, megabytes: float,
+                      values: Vocabulary) -> dict[str, str]:
+    """Write every table as CSV of about ``megabytes``; returns their folders."""
+    rows = {table: rows_to_fill(spark, table, megabytes, values) for table in TABLES}
+    paths = {}
+    for table in TABLES:
+        parent = "shoppers" if table == "purchases" else "purchases"
+        paths[table] = f"{folder}/{table}"
+        generate(spark, table, rows[table], values, rows[parent]).write.csv(paths[table], header=True)
+    return paths

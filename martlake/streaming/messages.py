@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from martlake.functions.jsonfields import is_json_object
+
 # Layout of a customer record carried in a message value.
 CUSTOMER_RECORD_SCHEMA = ("customer_id long, name string, city string, state string, "
                           "country string, registration_date string, is_active boolean, "
@@ -83,7 +85,7 @@ def kafka_events(messages: DataFrame) -> DataFrame:
 def json_object_text(value: Column) -> Column:
     """The message value as text when it is a JSON object, else NULL."""
     text = value.cast("string")
-    return F.when(F.json_object_keys(text).isNotNull(), text)
+    return F.when(is_json_object(text), text)
 
 
 def decode_messages(messages: DataFrame, value: str = "msg_value",

@@ -186,7 +186,7 @@ def test_join_strategies_equal_plain_join(spark, strategy):
     sellers = spark.createDataFrame([("hot", "A", "X")] + [(f"s{i}", "B", "Y") for i in range(60)],
                                     "seller_id string, seller_city string, seller_state string")
     plain = sorted(map(tuple, lines_with_sellers(lines, sellers, "plain").collect()))
-    got = sorted(map(tuple, lines_with_sellers(lines, sellers, strategy, salts=4,
+    got = sorted(map(tuple, lines_with_sellers(lines, sellers, strategy,
                                                hot_share=0.2).collect()))
     assert got == plain and len(got) == 61
 
@@ -194,7 +194,7 @@ def test_join_strategies_equal_plain_join(spark, strategy):
 def test_skew_join_spreads_hot_key(spark):
     left = spark.createDataFrame([("hot", i) for i in range(100)] + [("cold", 1)], "k string, v int")
     right = spark.createDataFrame([("hot", "x"), ("cold", "y")], "k string, w string")
-    out = joins.skew_join(left, right, "k", salts=4, share=0.5)
+    out = joins.skew_join(left, right, "k", share=0.5, rows_per_task=25)
     assert out.count() == 101
 
 
@@ -262,7 +262,8 @@ def test_hot_seller_rows_spread_over_tasks(spark):
                                   "order_id string, order_item_id int, seller_id string, price double")
     sellers = spark.createDataFrame([("hot", "A", "X")] + [(f"s{i}", "B", "Y") for i in range(40)],
                                     "seller_id string, seller_city string, seller_state string")
-    joined = joins.skew_join(lines.hint("merge"), sellers.hint("merge"), "seller_id", salts=8, share=0.1)
+    joined = joins.skew_join(lines.hint("merge"), sellers.hint("merge"), "seller_id", share=0.1,
+                             rows_per_task=50)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         tasks = (joined.where("seller_id = 'hot'").select(F.spark_partition_id().alias("p"))

@@ -15,7 +15,8 @@ from martlake.operators import aggregates, catalog, quality, relational, udfs
 from martlake.plans import api_loads
 from martlake.plans.customer_exports import (ExportValidationError, csv_dropmalformed_read,
                                              csv_permissive_read, export_validation,
-                                             require_valid_exports)
+                                             load_export_files,
+                                             require_valid_exports, write_export_files)
 from martlake.session import unique_name
 from martlake.sinks import files as file_sinks
 from martlake.sinks import tables
@@ -51,6 +52,63 @@ def test_csv_read_modes(spark, tmp_path):
     assert good == [1, 7]
 
 
+def test_csv_reads_keep_raw_lines_and_trim_all_white_space(spark, tmp_path):
+    # made-up lines: an empty flag, fields padded with tabs, a line of spaces
+    lines = _lines(spark, [HEADER, "007,Bo, Oslo ,N,NO,,True", "\t8\t,\tCy,Rome,S,IT,2023-01-05,\ttrue\t", "  "])
+    keep = {r["line_id"]: r for r in csv_permissive_read(spark, lines, str(tmp_path / "p")).collect()}
+    assert keep[1]["corrupt_record"] == "007,Bo, Oslo ,N,NO,,True" and keep[1]["customer_id"] == 7
+    assert keep[2]["corrupt_record"] is None and (keep[2]["name"], keep[2]["is_active"]) == ("Cy", True)
+    assert keep[3]["corrupt_record"] == "  "
+    dropped = csv_dropmalformed_read(spark, lines, str(tmp_path / "d"))
+    assert dropped.count() == 1 and [r["customer_id"] for r in dropped.collect()] == [8]
+    assert export_validation(lines).first()["first_bad_line"] == 2
+
+
+def test_folder_load_reports_rows_views_and_unreadable_files(spark, tmp_path):
+    lines = _lines(spark, [HEADER, "1,Ann,Oslo,N,NO,2023-01-05,True", "  ", "", HEADER])
+    folder = write_export_files(lines, str(tmp_path / "e"), False)
+    broken = tmp_path / "e" / "file_name=f2.csv"
+    broken.mkdir()
+    (broken / "part-0.txt.gz").write_bytes(b"not a compressed file")  # made up to fail on read
+    report, views = load_export_files(spark, folder)
+    assert {tuple(r) for r in report.collect()} == {("f1.csv", 3, True), ("f2.csv", None, False)}
+    assert sorted(views) == ["f1.csv", "f2.csv"]
+    assert spark.table(views["f1.csv"]).where("name = 'Ann'").count() == 1
+
+
+def test_every_bad_export_is_named(spark):
+    data = [(i, f"f{i:03}.csv", 1, "bad line") for i in range(150)]
+    lines = spark.createDataFrame(data, "line_id long, file_name string, line_number long, line string")
+    with pytest.raises(ExportValidationError, match="f000.csv.*f149.csv"):
+        require_valid_exports(export_validation(lines))
+
+
+def test_only_whole_json_objects_count(spark):
+    # made-up message values
+    good = [b'{"a": 1}', b' {"a": {"b": [1, 2]}} ', b'{}']
+    bad = [b'{"a": 1} x', b"{'a': 1}", b'{"a": 1},{"b": 2}', b'{"a": ', b'[1]', b'3', b'', b'{"a": "\xff"}', None]
+    df = spark.createDataFrame([(v,) for v in good + bad], "v binary")
+    got = df.select(jsonfields.is_json_object(F.col("v").cast("string"))).collect()
+    assert [r[0] for r in got] == [True] * len(good) + [False] * len(bad)
+
+
+def test_publishing_reports_the_delivered_count(spark, tmp_path):
+    from martlake.plans.customer_topic import publish_with_report
+    messages = publish_with_report(spark, _lines(spark, EXPORT), str(tmp_path / "t"))
+    assert spark.read.json(str(tmp_path / "t" / "delivery")).first()["delivered"] == 2 == messages.count()
+    assert spark.read.parquet(str(tmp_path / "t" / "topic")).count() == 2
+
+
+def test_bronze_returns_every_text_unchanged(spark, tmp_path):
+    from martlake.plans.medallion import land_bronze, read_bronze
+    # made-up texts that CSV files tend to change
+    texts = ["", None, " a ", 'say "hi"', "back\\slash", "end\\", '\\"', "one\ntwo", "one\r\ntwo", "\r", "a,b", "#x", '"', "null"]
+    df = spark.createDataFrame([(i, t, "z") for i, t in enumerate(texts)], "n int, t string, last string")
+    path = land_bronze({"texts": df}, str(tmp_path))["texts"]
+    back = read_bronze(spark, path, df.schema)
+    assert [r["t"] for r in back.orderBy("n").collect()] == texts and back.count() == len(texts)
+
+
 def test_export_validation_reports_then_fails(spark):
     lines = _lines(spark, EXPORT)
     (row,) = export_validation(lines).collect()
@@ -172,14 +230,24 @@ def test_file_sinks_and_documents(spark, tmp_path):
     assert sorted(map(tuple, docs.collect())) == sorted(map(tuple, df.collect()))
 
 
-def test_synthetic_tables_do_not_depend_on_partitions(spark):
-    a = synth.synth_table(spark, "orders", 200, seed=42, customers=50)
-    b = synth.synth_table(spark, "orders", 200, seed=42, customers=50).repartition(7)
+def test_generated_tables_use_known_values_and_reach_their_size(spark, tmp_path):
+    values = synth.Vocabulary(["N", "S"], ["toys"], ["cash", "card"], [])
+    a = synth.generate(spark, "purchase_lines", 200, values, parents=50)
+    b = synth.generate(spark, "purchase_lines", 200, values, parents=50).repartition(7)
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
-    assert a.where((F.col("customer_id") < 0) | (F.col("customer_id") >= 50)).count() == 0
-    c = synth.synth_table(spark, "customers", 300).toPandas()
-    assert set(c["city"]) <= set(synth.CITIES) and c["registration_date"].min() >= dt.date(2023, 1, 1)
-    assert synth.rows_for_size(spark, 1.0) > 1000
+    assert a.where("purchase < 0 OR purchase >= 50 OR category <> 'toys'").count() == 0
+    assert synth.generate(spark, "purchases", 5, values).where("status IS NOT NULL").count() == 0
+    for name, path in synth.write_marketplace(spark, str(tmp_path / "m"), 0.2, values).items():
+        size = sum(f.stat().st_size for f in (tmp_path / "m" / name).glob("*.csv"))
+        assert 0.9 < size / (0.2 * 2**20) < 1.1
+    parcels = spark.read.csv(str(tmp_path / "m" / "parcels"), header=True, inferSchema=True)
+    purchases = spark.read.csv(str(tmp_path / "m" / "purchases"), header=True, inferSchema=True)
+    assert parcels.join(purchases, "purchase", "left_anti").count() == 0
+
+
+def test_common_values_are_the_most_frequent(spark):
+    df = spark.createDataFrame([("a",), ("b",), ("b",), (None,), (None,), ("c",)], "v string")
+    assert synth.common_values(df, "v", 2) == ["b", "a"]
 
 
 def test_api_fetch_and_load_is_idempotent(spark, tmp_path):
@@ -277,7 +345,7 @@ def test_table_replace_twice_keeps_one_copy(spark, tmp_path, sf001):
     assert dict(out.dtypes)["payment_value"] == "float"
     files_written = [f for _, _, fs in os.walk(tmp_path / "payments") for f in fs
                      if f.endswith(".parquet")]
-    assert len(files_written) >= 2 * -(-payments.count() // 500)
+    assert len(files_written) <= 2 * payments.rdd.getNumPartitions()
 
 
 def test_external_tables_and_ctas(spark, tmp_path):
