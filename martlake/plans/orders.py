@@ -124,13 +124,13 @@ def zip_prefix_centroids(geo: DataFrame) -> DataFrame:
 EARTH_RADIUS_KM = 6371.0088
 
 
-def great_circle_km(lat1, lng1, lat2, lng2):
+def great_circle_km(lat1, lng1, lat2, lng2, radius: float = EARTH_RADIUS_KM):
     """Haversine distance in kilometres between two points given in degrees."""
     dlat = F.radians(lat2 - lat1)
     dlng = F.radians(lng2 - lng1)
     a = (F.sin(dlat / 2) ** 2
          + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.sin(dlng / 2) ** 2)
-    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(a))
+    return F.lit(2 * radius) * F.asin(F.sqrt(a))
 
 
 def geo_outliers(geo: DataFrame, max_km: float = 200.0) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.operators import aggregates
+from martlake.operators import aggregates, udfs
 from martlake.sources.extracts import Extracts
 
 
@@ -19,6 +21,25 @@ def review_text_search(reviews: DataFrame, text: str = "entrega") -> DataFrame:
     return reviews.agg(F.count_if(F.col("review_comment_message").contains(text)).alias("matches"))
 
 
+def word_review_scores(reviews: DataFrame,
+                       words: Callable[[str], Iterable[str]] | None = None) -> DataFrame:
+    """Reviews that use each word, and their mean score.
+
+    ``words`` gives the words of one message; without it a message is split at
+    single spaces, which needs no Python.
+    """
+    written = (reviews.where(F.col("review_comment_message").isNotNull())
+               .select(F.col("review_comment_message").alias("message"),
+                       F.col("review_score").cast("double").alias("score")))
+    if words is None:
+        used = written.select("score", F.explode(F.array_distinct(F.split("message", " ", -1))).alias("word"))
+    else:
+        used = udfs.flat_map_rows(
+            written, lambda r: [{"score": r["score"], "word": w} for w in set(words(r["message"]))],
+            "score double, word string")
+    return used.groupBy("word").agg(F.count("*").alias("reviews"), F.avg("score").alias("avg_review_score"))
+
+
 MICROS_PER_HOUR = 3_600_000_000
 
 
@@ -54,12 +75,24 @@ def run_review_word_count(spark: SparkSession, base: str) -> DataFrame:
     return review_word_count(Extracts(spark, base).order_reviews)
 
 
+def run_word_review_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Mean score of the reviews that use each word."""
+    return word_review_scores(Extracts(spark, base).order_reviews)
+
+
 def run_review_text_search(spark: SparkSession, base: str, text: str = "entrega") -> DataFrame:
     """Number of review messages containing ``text``."""
     return review_text_search(Extracts(spark, base).order_reviews, text)
 
 
 # DuckDB statements of the reports above, used as test oracles.
+WORD_REVIEW_SCORES_SQL = """
+SELECT word, count(*) AS reviews, avg(review_score) AS avg_review_score
+FROM (SELECT review_score, unnest(list_distinct(string_split(review_comment_message, ' '))) AS word
+      FROM order_reviews WHERE review_comment_message IS NOT NULL)
+GROUP BY word
+"""
+
 REVIEW_WORD_COUNT_SQL = """
 SELECT word, count(*) AS count
 FROM (SELECT unnest(string_split(review_comment_message, ' ')) AS word

@@ -72,11 +72,13 @@ def create_table_as(spark: SparkSession, name: str, query: str, location: str |
 
 
 def external_csv_table(spark: SparkSession, name: str, path: str, columns: str | None = None,
-                       header: bool = True) -> None:
-    """A table over existing CSV files, with or without declared columns."""
+                       header: bool = True, **options: str) -> None:
+    """A table over existing CSV files, with or without declared columns;
+    ``options`` are those of Spark's CSV reader."""
     cols = f" ({columns})" if columns else ""
+    more = "".join(f", {k} '{v}'" for k, v in options.items())
     spark.sql(f"CREATE TABLE {name}{cols} USING csv "
-              f"OPTIONS (header '{str(header).lower()}', path '{path}')")
+              f"OPTIONS (header '{str(header).lower()}', path '{path}'{more})")
 
 
 def external_parquet_table(spark: SparkSession, name: str, path: str,

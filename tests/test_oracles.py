@@ -6,9 +6,9 @@ import os
 
 import pytest
 
-from martlake.plans import (api_loads, cleaning, customer_exports, customer_topic, facts,
-                            join_strategies, medallion, metrics, orders, profiling, reviews,
-                            serving, user_functions)
+from martlake.plans import (api_loads, cities, cleaning, customer_exports, customer_topic, facts,
+                            join_strategies, medallion, metrics, orders, payments, profiling, reviews,
+                            sales, serving, user_functions)
 from tests.oracle import assert_same, duck
 
 CASES = {
@@ -121,6 +121,16 @@ CASES = {
                                customer_topic.CUSTOMER_STREAM_UPSERT_SQL),
     "user_row_function": (user_functions.run_user_row_function,
                           user_functions.USER_ROW_FUNCTION_SQL),
+    "payment_marker_impute": (payments.run_payment_marker_impute, payments.PAYMENT_MARKER_IMPUTE_SQL),
+    "payment_installment_mix": (payments.run_payment_installment_mix, payments.PAYMENT_INSTALLMENT_MIX_SQL),
+    "order_payment_reconciliation": (payments.run_order_payment_reconciliation, payments.ORDER_PAYMENT_RECONCILIATION_SQL),
+    "sales_cube": (sales.run_sales_cube, sales.SALES_CUBE_SQL),
+    "buyer_cohorts": (sales.run_buyer_cohorts, sales.BUYER_COHORTS_SQL),
+    "seller_dispatch_sla": (sales.run_seller_dispatch_sla, sales.SELLER_DISPATCH_SLA_SQL),
+    "shipping_lanes": (sales.run_shipping_lanes, sales.SHIPPING_LANES_SQL),
+    "city_directory": (cities.run_city_directory, cities.CITY_DIRECTORY_SQL),
+    "city_activity_report": (cities.run_city_activity_report, cities.CITY_ACTIVITY_REPORT_SQL),
+    "word_review_scores": (reviews.run_word_review_scores, reviews.WORD_REVIEW_SCORES_SQL),
 }
 
 
