@@ -7,7 +7,10 @@ de-duplication of the buyer extract.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martlake.functions.features import PAYMENT_LABELS, recode
 from martlake.operators import aggregates, quality
@@ -22,6 +25,34 @@ def _sources(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     return {name: x.table(name) for name in SOURCE_TABLES}
 
 
+def partition_skew_report(rows: DataFrame, keys: tuple[str, ...], parts: int = 10) -> DataFrame:
+    """How evenly ``parts`` partitions fill when rows are laid out by each key.
+
+    Rows are counted per key value first and only the counts are laid out, in
+    the partitions where the rows themselves would go.
+    """
+    reports = []
+    for key in keys:
+        counts = rows.groupBy(F.col(key).alias("value")).agg(F.count("*").alias("rows"))
+        filled = (counts.repartition(parts, "value").groupBy(F.spark_partition_id().alias("part"))
+                  .agg(F.sum("rows").alias("rows"), F.count("*").alias("keys"),
+                       F.max("rows").alias("top_rows"), F.min_by("value", F.struct(-F.col("rows"), "value")).alias("top")))
+        smallest = F.when(F.count("*") < parts, 0).otherwise(F.min("rows"))
+        reports.append(filled.agg(
+            F.lit(key).alias("key_column"), F.sum("keys").alias("distinct_keys"),
+            F.min_by("top", F.struct(-F.col("top_rows"), "top")).alias("top_key"),
+            F.max("top_rows").alias("top_key_rows"),
+            F.try_divide(F.max("top_rows"), F.sum("rows")).alias("top_key_share"),
+            F.max("rows").alias("largest_part_rows"), smallest.alias("smallest_part_rows"),
+            F.max("keys").alias("largest_part_keys")))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def run_partition_skew_report(spark: SparkSession, base: str) -> DataFrame:
+    """How evenly order lines spread by order, product and seller."""
+    return partition_skew_report(Extracts(spark, base).order_lines, ("order_id", "product_id", "seller_id"))
+
+
 def run_table_row_counts(spark: SparkSession, base: str) -> DataFrame:
     """Rows of each source table as stored, to spot loss on load."""
     return quality.table_row_counts(_sources(spark, base))

@@ -124,6 +124,7 @@ CASES = {
     "payment_marker_impute": (payments.run_payment_marker_impute, payments.PAYMENT_MARKER_IMPUTE_SQL),
     "payment_installment_mix": (payments.run_payment_installment_mix, payments.PAYMENT_INSTALLMENT_MIX_SQL),
     "order_payment_reconciliation": (payments.run_order_payment_reconciliation, payments.ORDER_PAYMENT_RECONCILIATION_SQL),
+    "products_bought_together": (sales.run_products_bought_together, sales.PRODUCTS_BOUGHT_TOGETHER_SQL),
     "sales_cube": (sales.run_sales_cube, sales.SALES_CUBE_SQL),
     "buyer_cohorts": (sales.run_buyer_cohorts, sales.BUYER_COHORTS_SQL),
     "seller_dispatch_sla": (sales.run_seller_dispatch_sla, sales.SELLER_DISPATCH_SLA_SQL),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from martlake.plans import cities, payments, reviews
+from martlake.plans import cities, payments, profiling, reviews
 
 
 def test_city_names_unify_accents_case_and_white_space():
@@ -37,3 +37,16 @@ def test_city_report_leaves_its_files(spark, tmp_path):
     got = {r["city"]: tuple(r)[1:3] for r in cities.city_activity_report(spark, lines, str(tmp_path)).collect()}
     assert got == {"Oslo": (1, 1), "": (1, 0)}
     assert os.listdir(tmp_path / "exports" / "file_name=f.csv")
+
+
+def test_skew_report_counts_parts_and_the_top_key(spark, data_root):
+    df = spark.createDataFrame([("b",)] * 3 + [("a",)] * 3 + [("c",)], "k string")
+    row = profiling.partition_skew_report(df, ("k",)).first()
+    assert (row["distinct_keys"], row["top_key"], row["top_key_rows"]) == (3, "a", 3)
+    assert row["smallest_part_rows"] == 0 and row["largest_part_rows"] >= 3
+    real = profiling.run_partition_skew_report(spark, os.path.join(data_root, "sf0.01")).collect()
+    lines = spark.read.parquet(os.path.join(data_root, "sf0.01", "order_lines.parquet")).count()
+    assert [r["key_column"] for r in real] == ["order_id", "product_id", "seller_id"]
+    for r in real:
+        assert r["largest_part_rows"] >= max(r["top_key_rows"], lines / 10)
+        assert r["distinct_keys"] < 1000 or r["largest_part_keys"] <= 0.15 * r["distinct_keys"]
