@@ -147,7 +147,7 @@ def find_test_items(docs: DataFrame, items: DataFrame, least: float = LEAST_SCOR
     """``doc_id``, ``item_id``, ``score``, ``question_overlap`` and ``answer_overlap``
     for every document and every test item that it holds.
 
-    Case of A-Z and punctuation don't count.  Items under ``2 * RUN`` words,
+    Case and punctuation don't count.  Items under ``2 * RUN`` words,
     too short to tell a copy from chance, and NULL texts are in no document.
     The index of at most ``INDEX_CHARS`` characters goes to every task; a
     larger benchmark takes several passes over the documents.

@@ -19,6 +19,7 @@ SPACES = [9, 10, 11, 12, 13, 32]
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 
 _SPACE = np.isin(np.arange(256), SPACES)
+_MARKS = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
 _CODES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C13
 _INVERSE = pow(_BASE, -1, 2**64)
@@ -89,28 +90,25 @@ class Words:
 def words_of(texts: pa.Array, fold: bool = False) -> Words:
     """Split a column of texts; NULL has no words.
 
-    ``fold`` reads A-Z as a-z and breaks words at every ASCII character that
-    is neither a letter nor a digit.
+    ``fold`` makes words equal that differ only in case, in any script, and
+    breaks words at every ASCII character that is neither a letter nor a digit.
     """
-    texts = pc.fill_null(texts, "").cast(pa.large_binary())
+    texts = pc.fill_null(texts, "")
+    if fold:
+        texts = pa.array([t.casefold() for t in texts.to_pylist()], pa.large_string())
+    texts = texts.cast(pa.large_binary())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset: texts.offset + len(texts) + 1]
     held = texts.buffers()[2]
     data = np.frombuffer(held, np.uint8)[offsets[0]: offsets[-1]] if held and offsets[-1] > offsets[0] else np.zeros(0, np.uint8)
     offsets = offsets - offsets[0]
-    codes = np.arange(256)
-    space, letters = _SPACE, _CODES
-    if fold:
-        upper = (codes >= 65) & (codes <= 90)
-        space = ~((codes >= 128) | upper | (codes >= 97) & (codes <= 122) | (codes >= 48) & (codes <= 57))
-        letters = _CODES[np.where(upper, codes + 32, codes)]
-    inside = ~space[data]
+    inside = ~(_MARKS if fold else _SPACE)[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     begins, stops = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1] | edge[1:-1]
     stops[:-1] &= ~inside[1:] | edge[1:-1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    return Words(data, starts, ends, stretches(letters[data], starts, ends), np.searchsorted(starts, offsets))
+    return Words(data, starts, ends, stretches(_CODES[data], starts, ends), np.searchsorted(starts, offsets))
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 1 << 20) -> Iterator[pa.RecordBatch]:

@@ -122,6 +122,13 @@ def test_test_items_are_found_whole_only(spark, table):
     assert decontamination.find_test_items(table(texts), bench.limit(0)).count() == 0
 
 
+def test_test_items_in_other_case(spark, table):
+    item = "Über die Straße führt ÉTÉ comme hiver der Weg nach Σίσυφος zurück ins große Dörfchen"
+    bench = spark.createDataFrame([(0, item)], "item_id long, text string")
+    found = decontamination.find_test_items(table([f"So: {t}. Ja" for t in (item, item.upper(), item.lower())]), bench)
+    assert sorted((r["doc_id"], r["score"] > 0.99) for r in found.collect()) == [(0, True), (1, True), (2, True)]
+
+
 def test_main_text():
     page = """<html><head><title>T</title><script>var a="<p>x</p>";</script></head><body><nav><a href=/>Home</a></nav>
     <div class="ad">Buy</div><article><h1>Head &amp; line</h1><p>One <b>two</b><br>three<p>four
