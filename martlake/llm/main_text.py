@@ -1,15 +1,17 @@
 """Main text of web pages by the distribution of text over lines.
 
-Markup turns into lines, one per block.  Menus, adverts, forms and the like
-count as empty lines.  The text length summed over a sliding window of lines
-surges where the article begins and dives where it ends; the lines between
-are the main text.
+Markup turns into lines, one per block of text.  Menus, adverts, forms and the
+like count as empty lines.  The text length summed over a sliding window of
+lines surges where the article begins and dives where it ends; the lines
+between are the main text.  An ``<article>`` or ``<main>`` is a hint, which a
+longer text elsewhere on the page overrules.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +21,7 @@ from pyspark.sql.types import StringType
 from martlake.sources.extracts import read_extract
 
 WINDOW = 3
-# Characters in a window of lines that mark a surge on a page without an <article> or <main>.
+# Characters in a window of lines that mark a surge.
 SURGE = 120
 
 _RAW = re.compile(r"(?is)<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|textarea|select|object)\b.*?(?:</\1\s*>|\Z)"
@@ -50,25 +52,29 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
 
 
 def page_lines(page: str) -> list[tuple[str, bool, float]]:
-    """A line for each block: its text (empty if it isn't content), whether it
-    lies in an article, and the share of its characters in links."""
+    """A line for each block with text: the text (empty if it isn't content),
+    whether it lies in an article, and the share of its characters in links."""
     page = _RAW.sub(" ", page)
     lines: list[tuple[str, bool, float]] = []
     held: list[str] = []
     linked = 0
+    skipped = False
     open_tags: list[tuple[str, bool]] = []
     asides = articles = links = 0
 
     def flush() -> None:
-        nonlocal linked
+        nonlocal linked, skipped
         text = " ".join(html.unescape("".join(held)).split())
-        lines.append((text, articles > 0, linked / max(1, len(text))))
+        if text or skipped:
+            lines.append((text, articles > 0, linked / max(1, len(text))))
         held.clear()
-        linked = 0
+        linked, skipped = 0, False
 
     def add(text: str) -> None:
-        nonlocal linked
-        if not asides:
+        nonlocal linked, skipped
+        if asides:
+            skipped = skipped or not text.isspace()
+        else:
             held.append(text)
             linked += len(text) * (links > 0)
 
@@ -101,34 +107,52 @@ def page_lines(page: str) -> list[tuple[str, bool, float]]:
     return lines
 
 
+def stretches(texts: list[str]) -> list[list[str]]:
+    """Runs of lines without a whole window of empty ones; the empty lines are left out."""
+    found: list[list[str]] = []
+    empty = WINDOW
+    for text in texts:
+        if text:
+            if empty >= WINDOW:
+                found.append([])
+            found[-1].append(text)
+        empty = 0 if text else empty + 1
+    return found
+
+
+def surges(texts: list[str]) -> bool:
+    """Whether some window of lines has ``SURGE`` characters or more."""
+    sizes = [len(t) for t in texts]
+    return any(sum(sizes[i: i + WINDOW]) >= SURGE for i in range(len(sizes)))
+
+
 def main_text(page: str) -> str:
     """The main text, one line per block; empty if the page has none.
 
-    With an ``<article>`` or ``<main>`` that holds text, the first and last
-    window with any text in it bound the main text.  Otherwise lines of links
-    count as empty, text must surge over ``SURGE`` characters in a window, and
-    ends where a whole window is empty; a page without a surge gives its
-    longest such stretch.
+    Text ends where a whole window of lines is empty, and where an
+    ``<article>`` or ``<main>`` begins or ends; outside of these, lines of links
+    count as empty.  The main text goes from the first stretch with a surge to
+    the last one, with all short stretches between; a page without a surge gives
+    its longest stretch.  Articles are the whole main text, short or long, unless
+    a stretch outside of them surges and is longer than all of them together.
     """
-    lines = page_lines(page)
-    marked = any(text and inside for text, inside, _ in lines)
-    texts = [text if (inside if marked else share < 0.6) else "" for text, inside, share in lines]
-    sizes = [len(t) for t in texts]
-    if marked:
-        return "\n".join(t for t in texts if t)
-    sums = [sum(sizes[i: i + WINDOW]) for i in range(len(sizes))]
-    stretches: list[tuple[int, int]] = []
-    start = None
-    for i, total in enumerate([*sums, 0]):
-        if total and start is None:
-            start = i
-        elif not total and start is not None:
-            stretches.append((start, i))
-            start = None
-    surging = [s for s in stretches if max(sums[s[0]: s[1]]) >= SURGE]
-    if not surging and stretches:
-        surging = [max(stretches, key=lambda s: sum(sizes[s[0]: s[1]]))]
-    return "\n".join(t for a, b in surging for t in texts[a:b] if t)
+    found: list[tuple[bool, list[str]]] = []
+    for inside, part in groupby(page_lines(page), key=lambda line: line[1]):
+        if inside:
+            found.append((True, [text for text, _, _ in part if text]))
+        else:
+            found += [(False, texts) for texts in stretches([text if share < 0.6 else "" for text, _, share in part])]
+    size = [sum(map(len, texts)) for _, texts in found]
+    surging = [i for i, (_, texts) in enumerate(found) if surges(texts)]
+    marked = sum(n for n, (inside, _) in zip(size, found) if inside)
+    if marked and all(found[i][0] or size[i] <= marked for i in surging):
+        kept = [texts for inside, texts in found if inside]
+    elif found:
+        surging = surging or [size.index(max(size))]
+        kept = [texts for _, texts in found[surging[0]: surging[-1] + 1]]
+    else:
+        kept = []
+    return "\n".join(text for texts in kept for text in texts)
 
 
 @F.pandas_udf(StringType())

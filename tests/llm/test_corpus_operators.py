@@ -139,6 +139,22 @@ def test_main_text():
     assert main_text.main_text("") == "" and main_text.main_text("<p") == "<p"
 
 
+def test_main_text_keeps_short_blocks():
+    long, menu = "A long enough sentence of the article. " * 5, "<ul class=menu><li>One<li>Two<li>Three</ul>"
+    blocks = ["Heading", long, "Short.", long, "Between menus.", long, "The end."]
+    parts = [f"<div><div><p>{b}</p></div></div>" for b in blocks]
+    page = "<div>Login</div>" + menu + "".join(parts[:4]) + menu + parts[4] + menu + "".join(parts[5:]) + menu + "<div>Imprint</div>"
+    assert main_text.main_text(page).split("\n") == [b.strip() for b in blocks]
+
+
+def test_longer_text_overrules_article():
+    long = "A long enough sentence of the article, with a second clause."
+    page = "<article><h2>Read next</h2></article><div>" + f"<p>{long}</p>" * 9 + "</div>"
+    assert main_text.main_text(page).split("\n") == [long] * 9
+    page = f"<div>{long * 4}</div><article><h1>Title</h1>" + f"<p>{long}</p>" * 9 + "<ul class=share><li>a<li>b<li>c</ul><p>End</article>"
+    assert main_text.main_text(page).split("\n") == ["Title", *[long] * 9, "End"]
+
+
 def test_packing_round_trip(table):
     from tokenizers import Tokenizer
     texts = [" ".join(made_up(i, 1 + 37 * i)).capitalize() + "." for i in range(40)] + ODD
