@@ -35,7 +35,7 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
 _NATIONAL = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
-_SECRET = re.compile(r"(?<![A-Za-z0-9_])[A-Za-z0-9_]{24,128}(?![A-Za-z0-9_])")
+_SECRET = re.compile(r"(?<![A-Za-z0-9_])[A-Za-z0-9_]{24,}+")
 
 # Words near a span that speak for its kind, and words that speak against it.
 SUPPORT = {
@@ -62,6 +62,24 @@ def mod97(iban: str) -> bool:
     return int("".join(str(int(c, 36)) for c in text[4:] + text[:4])) % 97 == 1
 
 
+def accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers that pass their checksum.
+
+    A match may have taken in words that follow the number, so it is tried
+    again without its last groups.
+    """
+    at = 0
+    while found := _IBAN.search(text, at):
+        start, end = found.span()
+        at = start + 4
+        while match := _IBAN.fullmatch(text, start, end):
+            if mod97(match[0]):
+                yield start, end
+                at = end
+                break
+            end = max(start, text.rfind(" ", start, end))
+
+
 def emails(text: str) -> Iterator[tuple[int, int]]:
     """Leftmost non-overlapping addresses, found from their ``@``."""
     free = 0
@@ -95,16 +113,16 @@ def base_spans(text: str) -> list[tuple[int, str, int]]:
 def scored_spans(text: str) -> list[tuple[int, str, int]]:
     """Spans whose form, checksum and context reach ``LEAST_SCORE``."""
     found = []
-    for kind, pattern in (("iban", _IBAN), ("national", _NATIONAL), ("secret", _SECRET)):
-        for m in pattern.finditer(text):
-            if kind == "iban" and not mod97(m[0]):
-                continue
-            if kind == "secret" and not (re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])):
+    national, secret = ((m.span() for m in pattern.finditer(text)) for pattern in (_NATIONAL, _SECRET))
+    for kind, spans in (("iban", accounts(text)), ("national", national), ("secret", secret)):
+        for start, end in spans:
+            held = text[start:end]
+            if kind == "secret" and not (re.search("[0-9]", held) and re.search("[A-Za-z]", held)):
                 continue
-            near = text[max(0, m.start() - CONTEXT): m.start()] + " " + text[m.end(): m.end() + CONTEXT // 2]
+            near = text[max(0, start - CONTEXT): start] + " " + text[end: end + CONTEXT // 2]
             score = FORM_SCORE[kind] + 0.35 * bool(SUPPORT[kind].search(near)) - 0.2 * bool(DOUBT.search(near))
             if score >= LEAST_SCORE:
-                found.append((m.start(), kind, m.end()))
+                found.append((start, kind, end))
     return found
 
 

@@ -40,6 +40,13 @@ def test_personal_data_spans():
     assert not personal_data.scored_spans(account.replace("GB82", "GB83"))
 
 
+def test_account_numbers_before_capitals_and_long_secrets():
+    # Made up for the test: account numbers that pass their checksums, and a secret.
+    first, second, secret = "ES91 2100 0418 4502 0005 1332", "GB82 WEST 1234 5698 7654 32", "a1B2" * 50
+    text = f"AB12 {first} BIC, {first} {second} AND token {secret}."
+    assert [text[a:b] for a, _, b in personal_data.scored_spans(text)] == [first, first, second, secret]
+
+
 def test_masking_keeps_clean_rows(table):
     out = personal_data.mask_personal_data(table([*ODD, "to x@y.example.org now"]))
     rows = [r["text"] for r in out.orderBy("doc_id").collect()]
