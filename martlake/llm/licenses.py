@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from martlake.sources.extracts import read_extract
 
 # Every known sentence has one of these stems; texts without them are not cut up.
-CUES = ("licens", "licenc", "copyright", "warrant", "permission", "redistribut", "rights reserved", "public domain",
-        "free software", "cc by", "cc-by", "cc0", "creative commons", "noncommercial", "endorse or promote")
+CUES = ("licens", "licenc", "copyright", "warrant", "permission", "redistribut", "cc0", "noncommercial")
+# Stems of several words; a wrapped line and its comment marks may lie between them.
+CUE_PHRASES = "|".join(p.replace(" ", r"[\s*#/;-]+") for p in (
+    "rights reserved", "public domain", "free software", "cc by", "creative commons", "endorse or promote"))
 
 # Identifier and pattern of each known sentence, in its normalised form: lower
 # case, with every other character than a-z and 0-9 turned into one space.
@@ -47,7 +49,7 @@ SENTENCES = (
     ("cc-by-sa-4", r"\bcc by sa 4 0\b|attribution sharealike 4 0"),
     ("cc-by-nd-4", r"\bcc by nd 4 0\b|attribution noderiv(ative)?s 4 0"),
     ("cc-by-4", r"\bcc by 4 0\b|creative commons attribution 4 0"),
-    ("cc0", r"\bcc0\b|dedicated .* to the public domain"),
+    ("cc0", r"\bcc0\b|dedicated (.* )?to the public domain"),
     ("reserved", r"all rights reserved"),
 )
 
@@ -87,7 +89,7 @@ def has_cue(text: Column) -> Column:
     found = F.contains(text, F.lit(CUES[0]))
     for cue in CUES[1:]:
         found = found | F.contains(text, F.lit(cue))
-    return found
+    return found | text.rlike(CUE_PHRASES)
 
 
 def sentences(text: Column) -> Column:

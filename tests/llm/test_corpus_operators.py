@@ -29,6 +29,12 @@ def test_licenses(table):
     assert all(rows[i]["licenses"] == [] for i in range(4, len(texts)))
 
 
+def test_licences_over_line_breaks(table):
+    texts = ["Text by me. All rights\nreserved.", "# This work is dedicated to the public\n# domain."]
+    rows = licenses.recognise_licenses(table(texts)).orderBy("doc_id").collect()
+    assert [r["licenses"] for r in rows] == [["All-Rights-Reserved"], ["CC0-1.0"]]
+
+
 def test_personal_data_spans():
     # Made-up numbers: a card number and an account number that pass their checksums.
     text = "mail a.b@c.example.com, card 4111 1111 1111 1111, ip 10.0.0.255 and 10.0.0.256, call +1 (017) 555-7713"
