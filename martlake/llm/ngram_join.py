@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martlake.llm.components import connected_components
@@ -173,9 +173,11 @@ def ngram_jaccard_join(docs: DataFrame, n: int = 5, threshold: float = 0.8, reca
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each class, the one with the least ``doc_id``."""
+    """One row of each class, with the least ``doc_id``; rows without a ``doc_id`` stay."""
     later = ngram_jaccard_join(docs).where("doc_id <> class_id").select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
+    return (docs.join(later, "doc_id", "left_anti").withColumn("_copy", copy)
+            .where("_copy = 1 OR doc_id IS NULL").select(docs.columns))
 
 
 def run_ngram_join(spark: SparkSession, folder: str) -> DataFrame:

@@ -198,3 +198,10 @@ def test_similarity_join_matches_brute_force(table, monkeypatch, block):
     rows = ngram_join.ngram_jaccard_join(table(texts)).orderBy("doc_id").collect()
     assert [r["n_links"] for r in rows] == links
     assert [r["class_id"] for r in rows] == [0] * 13 + list(range(13, len(texts)))
+
+
+def test_repeated_rows_leave_one(spark):
+    text = " ".join(made_up(1, 50))
+    rows = [(1, text), (1, text), (2, text), (3, "another text"), (None, "no id"), (None, "no id either")]
+    kept = ngram_join.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r["doc_id"] or 0 for r in kept) == [0, 0, 1, 3]
