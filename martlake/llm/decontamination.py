@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.llm.words import slices, words_of
+from martlake.llm.words import Words, slices, spaced, stretches, words_of
 from martlake.sources.extracts import read_extract
 
 LEAST_SCORE = 0.6
@@ -32,7 +32,7 @@ INDEX_CHARS = 16_000_000
 def question_and_answer(text: str) -> tuple[str, str]:
     """Cut at the last end of a sentence that leaves five words on either side,
     else in the middle."""
-    words = text.split()
+    words = spaced(text).split()
     ends = [i for i in range(5, len(words) - 4) if words[i - 1][-1] in ".?!"]
     cut = ends[-1] if ends else len(words) // 2
     return " ".join(words[:cut]), " ".join(words[cut:])
@@ -108,6 +108,34 @@ class ItemIndex:
         return hits
 
 
+class ShortItems:
+    """Test items that are found by their exact sequence of words: for each
+    number of words, the items of each hash."""
+
+    def __init__(self, ids: list[int], texts: list[str]):
+        words = words_of(pa.array(texts, pa.string()), fold=True)
+        hashes = stretches(words.hashes, words.first[:-1], words.first[1:])
+        self.items: dict[int, dict[int, list[int]]] = {}
+        for item, size, key in zip(ids, np.diff(words.first).tolist(), hashes.tolist()):
+            if size:
+                self.items.setdefault(size, {}).setdefault(key, []).append(item)
+
+    def search(self, words: Words) -> Iterator[tuple[int, int]]:
+        """Each text and item that it holds."""
+        for size, items in self.items.items():
+            at, hashes = words.windows(size)
+            held = np.isin(hashes, np.array(list(items), np.uint64))
+            text = np.searchsorted(words.first, at[held], "right") - 1
+            for i, key in set(zip(text.tolist(), hashes[held].tolist())):
+                yield from ((i, item) for item in items[key])
+
+
+def are_short(texts: list[str]) -> np.ndarray:
+    """Whether the question or the answer of each item has no whole run of words."""
+    sides = zip(*map(question_and_answer, texts))
+    return np.min([np.diff(words_of(pa.array(side, pa.string()), fold=True).first) for side in sides], axis=0) < RUN
+
+
 MATCHES = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
 
 
@@ -142,28 +170,43 @@ def _matcher(index: ItemIndex, least: float, overlap: float):
     return match
 
 
+def _short_matcher(short: ShortItems):
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            if found := list(short.search(words_of(batch.column("text"), fold=True))):
+                where, items = zip(*found)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").take(pa.array(where)), pa.array(items, pa.int64()), *[pa.array(np.ones(len(found)))] * 3],
+                    ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"])
+
+    return match
+
+
 def find_test_items(docs: DataFrame, items: DataFrame, least: float = LEAST_SCORE,
                     overlap: float = LEAST_OVERLAP) -> DataFrame:
     """``doc_id``, ``item_id``, ``score``, ``question_overlap`` and ``answer_overlap``
     for every document and every test item that it holds.
 
-    Case and punctuation don't count.  Items under ``2 * RUN`` words,
-    too short to tell a copy from chance, and NULL texts are in no document.
+    Case and punctuation don't count.  Items with under
+    ``RUN`` words in a half are found by their exact sequence of words, even a
+    single one.  NULL texts and texts without words are in no document.
     The index of at most ``INDEX_CHARS`` characters goes to every task; a
     larger benchmark takes several passes over the documents.
     """
     texts = docs.select("doc_id", "text")
     usable = items.select("item_id", "text").where(
-        F.col("item_id").isNotNull() & (F.size(F.split(F.trim("text"), r"\s+")) >= 2 * RUN))
+        F.col("item_id").isNotNull() & F.col("text").isNotNull())
     chars = usable.agg(F.sum(F.length("text"))).first()[0] or 0
     shards = -(-chars // INDEX_CHARS)
     out = None
     for shard in range(shards):
         rows = sorted(usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).distinct().collect())
-        if rows:
-            index = ItemIndex([r["item_id"] for r in rows], [r["text"] for r in rows])
-            found = texts.mapInArrow(_matcher(index, least, overlap), MATCHES)
-            out = found if out is None else out.union(found)
+        short = are_short([r["text"] for r in rows]) if rows else []
+        for kind, matcher in ((False, lambda *x: _matcher(ItemIndex(*x), least, overlap)),
+                              (True, lambda *x: _short_matcher(ShortItems(*x)))):
+            if some := [r for r, is_short in zip(rows, short) if is_short == kind]:
+                found = texts.mapInArrow(matcher([r["item_id"] for r in some], [r["text"] for r in some]), MATCHES)
+                out = found if out is None else out.union(found)
     return docs.sparkSession.createDataFrame([], MATCHES) if out is None else out
 
 

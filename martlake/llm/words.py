@@ -8,6 +8,7 @@ powers of a base gives the hash of any stretch as a difference of two sums.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,6 +21,9 @@ WORD_BREAK = r"[\x20\x09-\x0D]+"
 
 _SPACE = np.isin(np.arange(256), SPACES)
 _MARKS = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = re.compile(
+    "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 _CODES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C13
 _INVERSE = pow(_BASE, -1, 2**64)
@@ -87,15 +91,21 @@ class Words:
                 for i, (a, b, c, d) in enumerate(zip(cuts, cuts[1:], self.first, self.first[1:]))]
 
 
+def spaced(text: str) -> str:
+    """The text with spaces around each character of a script that has none between words."""
+    return text if text.isascii() else _UNSPACED.sub(r" \g<0> ", text)
+
+
 def words_of(texts: pa.Array, fold: bool = False) -> Words:
     """Split a column of texts; NULL has no words.
 
     ``fold`` makes words equal that differ only in case, in any script, and
     breaks words at every ASCII character that is neither a letter nor a digit.
+    Each character of a script without spaces is then a word.
     """
     texts = pc.fill_null(texts, "")
     if fold:
-        texts = pa.array([t.casefold() for t in texts.to_pylist()], pa.large_string())
+        texts = pa.array([spaced(t.casefold()) for t in texts.to_pylist()], pa.large_string())
     texts = texts.cast(pa.large_binary())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset: texts.offset + len(texts) + 1]
     held = texts.buffers()[2]

@@ -142,6 +142,15 @@ def test_test_items_in_other_case(spark, table):
     assert sorted((r["doc_id"], r["score"] > 0.99) for r in found.collect()) == [(0, True), (1, True), (2, True)]
 
 
+def test_short_test_items_and_scripts_without_spaces(spark, table):
+    long = "春眠不覚暁処処聞啼鳥夜来風雨声花落知多少"
+    bench = spark.createDataFrame([(0, "Who wrote Faust?"), (1, long), (2, "漢字"), (3, "3 + 4 = 7 ?"), (4, "..."), (5, "")],
+                                  "item_id long, text string")
+    texts = ["So: who wrote FAUST, then", "who never wrote Faust", f"今日は{long}です", "新漢字表", "3+4=7", *ODD[:5]]
+    found = decontamination.find_test_items(table(texts), bench).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(0, 0), (2, 1), (3, 2), (4, 3)}
+
+
 def test_main_text():
     page = """<html><head><title>T</title><script>var a="<p>x</p>";</script></head><body><nav><a href=/>Home</a></nav>
     <div class="ad">Buy</div><article><h1>Head &amp; line</h1><p>One <b>two</b><br>three<p>four
