@@ -23,8 +23,10 @@ from martlake.sources.extracts import read_extract
 WINDOW = 3
 # Characters in a window of lines that mark a surge.
 SURGE = 120
+COMMENTS = 1.0
 
-_RAW = re.compile(r"(?is)<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|textarea|select|object)\b.*?(?:</\1\s*>|\Z)"
+_RAW = re.compile(r"(?is)<!--.*?(?:-->|\Z)|<(script|style|iframe|textarea)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+                  r"|<(svg|object|select|noscript|template)(?=[\s/>])(?:[^<>]*/>|.*?</\2\s*>)"
                   r"|<!\[CDATA\[|\]\]>|<[!?][^>]*>")
 _TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:"[^"]*"|'[^']*'|[^'">])*+>|[^>]*>)""")
 _NAMES = re.compile(r"""(?is)\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
@@ -36,47 +38,63 @@ CELLS = frozenset(("td", "th"))
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 ASIDE_TAGS = frozenset("head nav footer aside form menu dialog button".split())
 # Words in class, id or role that mark a part of the page which isn't the article.
-ASIDE_NAMES = frozenset("""ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments
-consent contentinfo cookie cookies disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter
-notice notification overlay pagination popup promo promotion recommended related replies reply respond search share
-sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+COMMENT_NAMES = frozenset("comment comments disqus replies reply respond".split())
+ASIDE_NAMES = COMMENT_NAMES | frozenset("""ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs
+consent contentinfo cookie cookies footer gdpr header login masthead menu modal nav navbar navigation newsletter
+notice notification overlay pagination popup promo promotion recommended related search share sharing sidebar signup
+social sponsor sponsored subscribe toolbar widget""".split())
+# A name with one of these tells how a page is set up, such as has-sidebar or comments-closed.
+STATE_NAMES = frozenset("has with without no not is closed open enabled disabled hidden visible show hide".split())
+# A header of one of these is the article's own.
+ARTICLE_NAMES = frozenset("entry post article story content page".split())
 
 
-def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in ASIDE_TAGS or tag == "header" and not in_article:
-        return True
-    if tag in ("html", "body", "article", "main") or "=" not in attributes:
-        return False
-    names = " ".join("".join(m) for m in _NAMES.findall(attributes))
-    return not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower()))
+def _aside_share(attributes: str, in_article: bool) -> float | None:
+    """How much of the page's text an element may hold and still be an aside by its names; None if they mark none.
+
+    Comments, often longer than the article, aren't part of that text and may have any length.
+    """
+    found = []
+    if "=" in attributes:
+        for name in " ".join("".join(m) for m in _NAMES.findall(attributes)).split():
+            parts = set(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", name).lower())) - {""}
+            marks = parts & ASIDE_NAMES
+            if marks == {"header"} and (in_article or parts & ARTICLE_NAMES) or parts & STATE_NAMES:
+                continue
+            if marks:
+                found.append(COMMENTS if marks & COMMENT_NAMES else 0.9 if len(parts) == 1 else 0.5)
+    return max(found, default=None)
 
 
 def page_lines(page: str) -> list[tuple[str, bool, float]]:
     """A line for each block with text: the text (empty if it isn't content),
     whether it lies in an article, and the share of its characters in links."""
     page = _RAW.sub(" ", page)
-    lines: list[tuple[str, bool, float]] = []
-    held: list[str] = []
-    linked = 0
+    # Pieces of text with whether they are linked and the named elements around them, by line.
+    lines: list[tuple[list[tuple[str, bool, tuple[int, ...]]], bool, bool]] = []
+    held: list[tuple[str, bool, tuple[int, ...]]] = []
     skipped = False
-    open_tags: list[tuple[str, bool]] = []
-    asides = articles = links = 0
+    open_tags: list[tuple[str, bool, bool]] = []
+    named: tuple[int, ...] = ()
+    shares: list[float] = []
+    sizes: list[int] = []
+    asides = articles = links = whole = 0
 
     def flush() -> None:
-        nonlocal linked, skipped
-        text = " ".join(html.unescape("".join(held)).split())
-        if text or skipped:
-            lines.append((text, articles > 0, linked / max(1, len(text))))
-        held.clear()
-        linked, skipped = 0, False
+        nonlocal skipped, held
+        if held or skipped:
+            lines.append((held, skipped, articles > 0))
+        held, skipped = [], False
 
     def add(text: str) -> None:
-        nonlocal linked, skipped
+        nonlocal skipped, whole
         if asides:
             skipped = skipped or not text.isspace()
         else:
-            held.append(text)
-            linked += len(text) * (links > 0)
+            held.append((text, links > 0, named))
+            whole += len(text)
+            for i in named:
+                sizes[i] += len(text)
 
     at = 0
     for m in _TAG.finditer(page):
@@ -92,19 +110,34 @@ def page_lines(page: str) -> list[tuple[str, bool, float]]:
             continue
         if not closing:
             if tag == "body":  # ends a head that was left open
-                open_tags, asides = [], 0
-            aside = _is_aside(tag, m[3], articles > 0)
-            open_tags.append((tag, aside))
+                open_tags, asides, named = [], 0, ()
+            aside = tag in ASIDE_TAGS or tag == "header" and not articles
+            share = None if aside or tag in ("html", "body", "article", "main") else _aside_share(m[3], articles > 0)
+            aside = aside or share == COMMENTS
+            if share is not None and not aside:
+                named += (len(shares),)
+                shares.append(share)
+                sizes.append(0)
+            open_tags.append((tag, aside, share is not None and not aside))
             asides, articles, links = asides + aside, articles + (tag in ("article", "main")), links + (tag == "a")
-        elif any(tag == t for t, _ in reversed(open_tags)):
+        elif any(tag == t for t, _, _ in reversed(open_tags)):
             while True:  # also closes what was left open inside
-                t, aside = open_tags.pop()
+                t, aside, has_name = open_tags.pop()
                 asides, articles, links = asides - aside, articles - (t in ("article", "main")), links - (t == "a")
+                named = named[:-1] if has_name else named
                 if t == tag:
                     break
     add(page[at:])
     flush()
-    return lines
+
+    dropped = {i for i, (size, share) in enumerate(zip(sizes, shares)) if size <= share * whole}
+    out = []
+    for pieces, empty, inside in lines:
+        kept = [(text, linked) for text, linked, around in pieces if dropped.isdisjoint(around)]
+        text = " ".join(html.unescape("".join(text for text, _ in kept)).split())
+        if text or empty or any(not text.isspace() for text, _, around in pieces if not dropped.isdisjoint(around)):
+            out.append((text, inside, sum(len(text) for text, linked in kept if linked) / max(1, len(text))))
+    return out
 
 
 def stretches(texts: list[str]) -> list[list[str]]:

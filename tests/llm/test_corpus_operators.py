@@ -177,6 +177,22 @@ def test_longer_text_overrules_article():
     assert main_text.main_text(page).split("\n") == ["Title", *[long] * 9, "End"]
 
 
+@pytest.mark.parametrize("before, after", [
+    ('<div class="content has-sidebar">', "</div>"), ('<div class="post comments-closed">', "</div>"),
+    ('<div class="sidebar-layout">', "</div>"), ('<div id="widget">', "</div>"), ('<svg class="logo" width="9"/>', ""),
+    ("<svg><path/></svg>", ""), ("<object-view>", "</object-view>"), ("<select-box open>", "</select-box>"),
+    ("<object data='x'>", ""), ('<div class="entry-header"><b>Title</b></div>', "")])
+@pytest.mark.parametrize("article", ["div", "article"])
+def test_main_text_keeps_articles_in_named_wrappers(before, after, article):
+    # A made-up page.
+    blocks = [f"Paragraph {i} " + "with some words " * 12 for i in range(4)]
+    asides = ('<div class="sidebar-left">Seen on other pages</div><div class="ad">Buy now</div>',
+              '<div class="comments-list">' + "<p>I think so too, and more than that</p>" * 60 + "</div>")
+    page = f"<body>{asides[0]}<{article}>{before}{''.join(f'<p>{b}</p>' for b in blocks)}{after}</{article}>{asides[1]}</body>"
+    title = ["Title"] if "Title" in before else []
+    assert main_text.main_text(page).split("\n") == title + [b.strip() for b in blocks]
+
+
 def test_packing_round_trip(table):
     from tokenizers import Tokenizer
     texts = [" ".join(made_up(i, 1 + 37 * i)).capitalize() + "." for i in range(40)] + ODD
