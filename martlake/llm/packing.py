@@ -37,7 +37,10 @@ class WordIds(dict):
 
     The tokenizer never joins characters across a space, folds case, and
     splits letters from the signs behind them, so a word's ids follow from the
-    lower-case word and its closing signs.  Holds ``most`` words.
+    lower-case word and its closing signs.  Two kinds of words go to it whole:
+    those with a special token, whose case counts, and those whose last letter
+    gets a mark in lower case, which joins the sign behind it.  Holds ``most``
+    words.
     """
 
     SIGNS = ".,!?;:#*$%&|"
@@ -46,13 +49,13 @@ class WordIds(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.most = Tokenizer.from_file(file), most
-        self.tokenizer.encode_special_tokens = True
 
     def __missing__(self, word: str) -> bytes:
+        plain = "<|" not in word
         core = word.rstrip(self.SIGNS)
-        if core and core != word and core[-1].isalpha():
+        if plain and core and core != word and core[-1].lower()[-1].isalpha():
             ids = self[core] + self[word[len(core):]]
-        elif word.isascii() and not word.islower() and word.lower() != word:
+        elif plain and word.isascii() and word.lower() != word:
             ids = self[word.lower()]
         else:
             ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()

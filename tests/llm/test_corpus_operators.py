@@ -193,6 +193,18 @@ def test_main_text_keeps_articles_in_named_wrappers(before, after, article):
     assert main_text.main_text(page).split("\n") == title + [b.strip() for b in blocks]
 
 
+def test_word_ids_equal_the_tokenizers():
+    from tokenizers import Tokenizer
+    file = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
+    whole, words, rng = Tokenizer.from_file(file), packing.WordIds(file), random.Random(4)
+    # Made-up mixes of special tokens, letters that change length in lower case, signs and spaces.
+    parts = ["<|endoftext|>", "<|ENDOFTEXT|>", "<|", "|>", "İ", "TARİHİ", ".", "!?", "ß", "don't", "I'LL", "'S", "e\u0301",
+             "Word", "4,5", "漢字", "\t", "\n", " ", " ", "\u00a0", "#", "$%", "ﬁ", "\u0307", "😀", "_", "-"]
+    for _ in range(5000):
+        text = "".join(rng.choices(parts, k=rng.randrange(1, 9)))
+        assert words.of(text) == b"".join(i.to_bytes(4, "little") for i in whole.encode(text, add_special_tokens=False).ids)
+
+
 def test_packing_round_trip(table):
     from tokenizers import Tokenizer
     texts = [" ".join(made_up(i, 1 + 37 * i)).capitalize() + "." for i in range(40)] + ODD
