@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -67,9 +68,15 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
+@lru_cache(maxsize=1)
+def word_ids(file: str) -> WordIds:
+    """The words of a vocabulary file, which the tasks of one Python worker share."""
+    return WordIds(file)
+
+
 def _cutter(file: str | None, length: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(file or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+        words = word_ids(file or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
         end = np.array([END], "<u4").tobytes()
         for batch in slices(batches, "text"):
             rows = []

@@ -200,8 +200,9 @@ def test_word_ids_equal_the_tokenizers():
     # Made-up mixes of special tokens, letters that change length in lower case, signs and spaces.
     parts = ["<|endoftext|>", "<|ENDOFTEXT|>", "<|", "|>", "İ", "TARİHİ", ".", "!?", "ß", "don't", "I'LL", "'S", "e\u0301",
              "Word", "4,5", "漢字", "\t", "\n", " ", " ", "\u00a0", "#", "$%", "ﬁ", "\u0307", "😀", "_", "-"]
+    words.most = 3000  # fewer than come
     for _ in range(5000):
-        text = "".join(rng.choices(parts, k=rng.randrange(1, 9)))
+        text = "".join(rng.choices(parts, k=rng.randrange(9)))
         assert words.of(text) == b"".join(i.to_bytes(4, "little") for i in whole.encode(text, add_special_tokens=False).ids)
 
 
