@@ -14,6 +14,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack as pack_numbers
 
 import numpy as np
 import pyarrow as pa
@@ -46,10 +47,11 @@ class WordIds(dict):
 
     SIGNS = ".,!?;:#*$%&|"
 
-    def __init__(self, file: str, most: int = 600_000):
+    def __init__(self, file: str, most: int = 1_200_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.most = Tokenizer.from_file(file), most
+        self.model = self.tokenizer.model
 
     def __missing__(self, word: str) -> bytes:
         plain = "<|" not in word
@@ -59,7 +61,11 @@ class WordIds(dict):
         elif plain and word.isascii() and word.lower() != word:
             ids = self[word.lower()]
         else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            if word.isascii() and word.isalpha():  # one piece, which needs no preparation
+                found = [token.id for token in self.model.tokenize(word)]
+            else:
+                found = self.tokenizer.encode(word, add_special_tokens=False).ids
+            ids = pack_numbers(f"<{len(found)}I", *found)
         if len(self) < self.most:
             self[word] = ids
         return ids
