@@ -71,8 +71,12 @@ def left_join(left: DataFrame, right: DataFrame, key: str | list[str]) -> DataFr
 
 
 def left_join_on(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
-    """Left join on ``left_key == right_key``, keeping both key columns."""
-    return left.join(right, left[left_key] == right[right_key], "left")
+    """Left join on ``left_key == right_key``, keeping both key columns.
+
+    Columns of the same name are told apart as ``left.<name>`` and
+    ``right.<name>``, also when a frame joins itself.
+    """
+    return left.alias("left").join(right.alias("right"), F.col(f"left.{left_key}") == F.col(f"right.{right_key}"), "left")
 
 
 def broadcast_join(big: DataFrame, small: DataFrame, key: str | list[str], how: str = "inner",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from martlake.session import fresh_dir, unique_name
 from martlake.sources.extracts import Extracts
-from martlake.streaming import customers
+from martlake.streaming import customers, history
 
 
 def _topic_table(base: str) -> str:
@@ -54,6 +54,12 @@ def run_customer_stream_upsert(spark: SparkSession, base: str) -> DataFrame:
     return spark.table(customers.register_state_view(spark, unique_name("customer_state"), table))
 
 
+def run_customer_history(spark: SparkSession, base: str) -> DataFrame:
+    """Build the history of every customer from the topic; returns its versions with their periods."""
+    table = history.update_history(spark, _topic_table(base), fresh_dir(spark, "customer-history"))
+    return spark.table(history.register_history_view(spark, unique_name("customer_history"), table))
+
+
 # DuckDB statements of the jobs above, used as test oracles.
 _DECODED_SQL = r"""
 SELECT msg_id, msg_offset, msg_timestamp, v,
@@ -86,6 +92,21 @@ FROM (SELECT *, row_number() OVER (PARTITION BY customer_id
       FROM ({_DECODED_SQL})) WHERE rn = 1
 """
 
+CUSTOMER_HISTORY_SQL = f"""
+WITH m AS (
+  SELECT *, {{'a': name, 'b': city, 'c': state, 'd': country, 'e': registration_date, 'f': is_active}} AS record
+  FROM ({_DECODED_SQL})
+  WHERE json_type(v, '$.updated_at') IN ('BIGINT', 'UBIGINT')
+  QUALIFY row_number() OVER (PARTITION BY customer_id, updated_at ORDER BY msg_id DESC) = 1),
+changes AS (
+  SELECT *, lag(record) OVER w AS before, row_number() OVER w AS place
+  FROM m WINDOW w AS (PARTITION BY customer_id ORDER BY updated_at)
+  QUALIFY place = 1 OR record IS DISTINCT FROM before)
+SELECT customer_id, CAST(row_number() OVER w AS INTEGER) AS version, name, city, state, country, registration_date,
+       is_active, updated_at AS valid_from, lead(updated_at) OVER w AS valid_to, valid_to IS NULL AS is_current
+FROM changes WINDOW w AS (PARTITION BY customer_id ORDER BY updated_at)
+"""
+
 CUSTOMER_PUBLISH_SQL = r"""
 WITH s AS (
   SELECT line_id, list_transform(string_split(line, ','), lambda x: trim(x, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS f

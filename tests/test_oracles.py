@@ -7,8 +7,8 @@ import os
 import pytest
 
 from martlake.plans import (api_loads, cities, cleaning, customer_exports, customer_topic, facts,
-                            join_strategies, medallion, metrics, orders, payments, profiling, reviews,
-                            sales, serving, user_functions)
+                            join_strategies, medallion, metrics, orders, payments, profiling, references,
+                            reviews, sales, serving, user_functions)
 from tests.oracle import assert_same, duck
 
 CASES = {
@@ -119,6 +119,8 @@ CASES = {
                                customer_topic.CUSTOMER_STREAM_INGEST_SQL),
     "customer_stream_upsert": (customer_topic.run_customer_stream_upsert,
                                customer_topic.CUSTOMER_STREAM_UPSERT_SQL),
+    "broken_reference_quarantine": (references.run_broken_reference_quarantine, references.BROKEN_REFERENCES_SQL),
+    "customer_history": (customer_topic.run_customer_history, customer_topic.CUSTOMER_HISTORY_SQL),
     "user_row_function": (user_functions.run_user_row_function,
                           user_functions.USER_ROW_FUNCTION_SQL),
     "payment_marker_impute": (payments.run_payment_marker_impute, payments.PAYMENT_MARKER_IMPUTE_SQL),

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
 
 from pyspark.sql import functions as F
 
-from martlake.streaming import customers
+from martlake.streaming import customers, history
 from martlake.streaming.messages import decode_messages
 
 T0 = dt.datetime(2025, 1, 1)
@@ -101,3 +102,53 @@ def test_dropped_lines_do_not_depend_on_the_columns(spark, sf001):
     from martlake.plans.customer_exports import run_csv_dropmalformed_read
     rows = run_csv_dropmalformed_read(spark, sf001)
     assert rows.count() == len(rows.collect())
+
+
+def _plain_history(rows):
+    """Versions per customer, worked out one message at a time."""
+    times = {}
+    for i, _, _, _, _, value, _ in rows:
+        record = json.loads(value)
+        key = record["customer_id"], record["updated_at"]
+        times[key] = max(times.get(key, (-1, None)), (i, record["name"]))
+    out = []
+    for customer in {c for c, _ in times}:
+        versions = []
+        for updated, (_, name) in sorted((t, v) for (c, t), v in times.items() if c == customer):
+            if not versions or versions[-1][1] != name:
+                versions.append((updated, name))
+        ends = [t for t, _ in versions[1:]] + [None]
+        out += [(customer, n + 1, name, start, end, end is None) for n, ((start, name), end) in enumerate(zip(versions, ends))]
+    return sorted(out, key=repr)
+
+
+def test_history_takes_late_and_repeated_messages(spark, tmp_path):
+    """Made-up messages over some days, in random order and with copies, in one batch and in several with stops."""
+    rng, day = random.Random(8), history.DAY_MS
+    rows = [_msg(i, rng.choice([1, 1, 1, 2, 3]), rng.randrange(60) * day // 7, rng.choice("abc")) for i in range(120)]
+    rows += [(200 + r[0], *r[1:3], 200 + r[3], *r[4:]) for r in rng.sample(rows, 10)]
+    rng.shuffle(rows)
+    wanted = _plain_history(rows)
+    assert len(wanted) > 30
+    for name, parts in (("one", [rows]), ("several", [rows[i::4] for i in range(4)])):
+        topic, out = str(tmp_path / f"topic-{name}"), str(tmp_path / f"out-{name}")
+        for part in parts:
+            _write(spark, part, topic)
+            table = history.update_history(spark, topic, out, buckets=3, max_files_per_trigger=3)
+        found = history.read_history(spark, table)
+        assert sorted((tuple(r) for r in found.select("customer_id", "version", "name", "valid_from", "valid_to",
+                                                      "is_current").collect()), key=repr) == wanted
+        view = spark.table(history.register_history_view(spark, f"history_{name}", table))
+        assert view.exceptAll(found).isEmpty() and found.exceptAll(view).isEmpty()
+
+
+def test_late_message_splits_a_stored_period(spark, tmp_path):
+    topic, out = str(tmp_path / "topic"), str(tmp_path / "out")
+    periods = []
+    for part in ([_msg(0, 1, 100, "a"), _msg(1, 1, 300, "a"), _msg(2, 1, 500, "b")], [_msg(3, 1, 200, "late")]):
+        _write(spark, part, topic)
+        table = history.update_history(spark, topic, out)
+        rows = history.read_history(spark, table).orderBy("version").collect()
+        periods.append([(r["name"], r["valid_from"], r["valid_to"]) for r in rows])
+    assert periods == [[("a1", 100, 500), ("b1", 500, None)],
+                       [("a1", 100, 200), ("late1", 200, 300), ("a1", 300, 500), ("b1", 500, None)]]
