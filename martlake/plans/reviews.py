@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +41,33 @@ def word_review_scores(reviews: DataFrame,
     return used.groupBy("word").agg(F.count("*").alias("reviews"), F.avg("score").alias("avg_review_score"))
 
 
+# A letter or decimal digit, then also marks that combine with it.
+WORD = regex.compile(r"[\p{L}\p{Nd}][\p{L}\p{Nd}\p{M}]*")
+
+
+@F.udtf(returnType="position int, phrase string", useArrow=True)
+class Phrases:
+    """Table function: every run of ``size`` words of a text, in lower case, with the place of its first word."""
+
+    def eval(self, text: str, size: int) -> Iterator[tuple[int, str]]:
+        words = WORD.findall(text.lower()) if text else []
+        for i in range(len(words) - size + 1):
+            yield i + 1, " ".join(words[i: i + size])
+
+
+def review_phrases(reviews: DataFrame, size: int = 2) -> DataFrame:
+    """The phrases of ``size`` words in each review message, one row per phrase and place.
+
+    Case, punctuation and white space between words don't matter.  Messages
+    with fewer words give no row.
+    """
+    spark = reviews.sparkSession
+    spark.udtf.register("phrases", Phrases)
+    return spark.sql("""SELECT review_id, order_id, position, phrase
+                        FROM {reviews} AS r, LATERAL phrases(r.review_comment_message, {size})""",
+                     reviews=reviews.where("review_comment_message is not null"), size=size)
+
+
 MICROS_PER_HOUR = 3_600_000_000
 
 
@@ -80,6 +108,11 @@ def run_word_review_scores(spark: SparkSession, base: str) -> DataFrame:
     return word_review_scores(Extracts(spark, base).order_reviews)
 
 
+def run_review_phrases(spark: SparkSession, base: str) -> DataFrame:
+    """Phrases of two words in the review messages."""
+    return review_phrases(Extracts(spark, base).order_reviews)
+
+
 def run_review_text_search(spark: SparkSession, base: str, text: str = "entrega") -> DataFrame:
     """Number of review messages containing ``text``."""
     return review_text_search(Extracts(spark, base).order_reviews, text)
@@ -93,6 +126,14 @@ FROM (SELECT review_score, unnest(list_distinct(string_split(review_comment_mess
 GROUP BY word
 """
 
+REVIEW_PHRASES_SQL = r"""
+WITH w AS (
+  SELECT review_id, order_id, regexp_extract_all(lower(review_comment_message), '[\p{L}\p{Nd}][\p{L}\p{Nd}\p{M}]*') AS words
+  FROM order_reviews WHERE review_comment_message IS NOT NULL),
+p AS (SELECT *, unnest(range(1, len(words))) AS i FROM w)
+SELECT review_id, order_id, CAST(i AS INTEGER) AS position, words[i] || ' ' || words[i + 1] AS phrase FROM p
+"""
+
 REVIEW_WORD_COUNT_SQL = """
 SELECT word, count(*) AS count
 FROM (SELECT unnest(string_split(review_comment_message, ' ')) AS word

@@ -6,8 +6,8 @@ import os
 
 import pytest
 
-from martlake.plans import (api_loads, cities, cleaning, customer_exports, customer_topic, facts,
-                            join_strategies, medallion, metrics, orders, payments, profiling, references,
+from martlake.plans import (api_loads, cities, cleaning, customer_exports, customer_topic, export_schemas, facts,
+                            join_strategies, medallion, metrics, orders, payments, price_ranks, profiling, references,
                             reviews, sales, serving, user_functions)
 from tests.oracle import assert_same, duck
 
@@ -120,6 +120,9 @@ CASES = {
     "customer_stream_upsert": (customer_topic.run_customer_stream_upsert,
                                customer_topic.CUSTOMER_STREAM_UPSERT_SQL),
     "broken_reference_quarantine": (references.run_broken_reference_quarantine, references.BROKEN_REFERENCES_SQL),
+    "export_schema_report": (export_schemas.run_export_schema_report, export_schemas.EXPORT_SCHEMA_REPORT_SQL),
+    "global_price_rank": (price_ranks.run_global_price_rank, price_ranks.GLOBAL_PRICE_RANK_SQL),
+    "review_phrases": (reviews.run_review_phrases, reviews.REVIEW_PHRASES_SQL),
     "customer_history": (customer_topic.run_customer_history, customer_topic.CUSTOMER_HISTORY_SQL),
     "user_row_function": (user_functions.run_user_row_function,
                           user_functions.USER_ROW_FUNCTION_SQL),
