@@ -10,16 +10,21 @@ def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+# JSON as the standard has it: no single quotes, bare names or NaN.
+STRICT = {"allowSingleQuotes": "false", "allowUnquotedFieldNames": "false", "allowNonNumericNumbers": "false",
+          "mode": "PERMISSIVE"}
+
+
 def is_json_object(col: str | Column) -> Column:
-    """True when the whole text is one JSON object with unique keys.
+    """True when the whole text is one JSON object; it may repeat a key.
 
     Arrays, scalars, single quotes, text after the object and invalid UTF-8
     don't count; nor does NULL.
     """
     text = _c(col)
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
     return F.coalesce(F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull() & alone
-                      & F.try_parse_json(text).isNotNull(), F.lit(False))
+                      & F.from_json(text, "map<string,string>", STRICT).isNotNull(), F.lit(False))
 
 
 def has_key(col: str | Column, key: str) -> Column:
@@ -29,8 +34,12 @@ def has_key(col: str | Column, key: str) -> Column:
 
 
 def field(col: str | Column, *keys: str) -> Column:
-    """The first of ``keys`` present with a non-NULL value, as text; else NULL."""
-    return F.coalesce(*[F.get_json_object(_c(col), f"$.{k}") for k in keys])
+    """The first of ``keys`` present with a non-NULL value, as text; else NULL.
+
+    Of a repeated key the last value counts.
+    """
+    record = F.from_json(_c(col), ", ".join(f"`{k}` string" for k in keys), STRICT)
+    return F.coalesce(*[record[k] for k in keys])
 
 
 def json_extract_defaults(df: DataFrame, col: str, fields: dict[str, tuple[str, ...] | str],

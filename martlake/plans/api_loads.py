@@ -35,7 +35,7 @@ def media_date_parse(responses: DataFrame) -> DataFrame:
     """The date text of every JSON response with a 'date' key, parsed in the
     first layout that gives a real date, and the fetch date."""
     with_date = responses.where(jsonfields.has_key("body", "date"))
-    text = F.get_json_object("body", "$.date")
+    text = jsonfields.field("body", "date")
     return with_date.select("fetch_id", text.alias("date_text"),
                             parse_date(text).alias("media_date"),
                             F.to_date("requested_at").alias("fetched_date"))

@@ -383,3 +383,12 @@ def test_great_circle_distance(spark):
                                "a double, b double, c double, d double")
     got = [r[0] for r in df.select(great_circle_km(F.col("a"), F.col("b"), F.col("c"), F.col("d"))).collect()]
     assert abs(got[0] - 111.195) < 0.01 and got[1] == 0.0
+
+
+def test_json_objects_may_repeat_a_key(spark):
+    from martlake.functions.jsonfields import field, is_json_object
+    objects = ['{"a":1,"a":2}', "{}", ' {"a":{"b":[1]},"a":"2"} \n', '{"b":{"c":1,"c":2},"a":2}']
+    others = [None, "", "{'a':1}", "{a:1}", '{"a":1} x', '{"a":1}]', '{"a":1},{"b":2}', '[{"a":1}]', '"x"', '{"a":NaN}', '{"a":1', '{"a":1,}']
+    table = spark.createDataFrame([(t,) for t in objects + others], "t string").coalesce(1)
+    assert [r[0] for r in table.select(is_json_object("t")).collect()] == [True] * len(objects) + [False] * len(others)
+    assert [r[0] for r in table.limit(len(objects)).select(field("t", "a")).collect()] == ["2", None, "2", "2"]
