@@ -16,7 +16,8 @@ de-duplicated lines on ``order_id``, and last the product and seller
 dimensions.  Join strategies are left to Spark: a side is broadcast only
 when its size is known to be under the broadcast threshold, from file
 statistics at planning or from the materialized shuffle under adaptive
-execution, which also splits skewed partitions of a shuffle join.  No extra
+execution.  Products and sellers join as they are read, not grouped first:
+only then can adaptive execution split a seller with very many lines.  No extra
 job runs to size a side.  Reductions use aggregates with partial (map-side)
 aggregation, so a hot key is combined before any shuffle.
 
@@ -139,9 +140,8 @@ def order_facts(orders: DataFrame, lines: DataFrame, products: DataFrame, seller
     joined = line_rows.join(order_level, "order_id", "inner")
 
     product_rows = products.select("product_id", "product_category_name")
-    seller_keys = sellers.select("seller_id").distinct()
     facts = (joined.join(product_rows, "product_id", "inner")
-             .join(seller_keys, "seller_id", "inner"))
+             .join(sellers.select("seller_id"), "seller_id", "left_semi"))
     return facts.select(*FACT_COLUMNS, *extra_order_columns)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from martlake.functions.numeric import MONEY, cents, half_up_mean, money_sum
 from martlake.plans.facts import (facts_from_extracts, latest_order_rows, one_buyer_per_id,
                                   over_facts)
+from martlake.session import stored
 from martlake.sources.extracts import Extracts
 
 
@@ -170,14 +171,16 @@ def customer_segments(facts: DataFrame, high: float = 1200, mid: float = 500,
     The facts feed two branches (the per-buyer means and the rows they are
     joined back to), so they are first checkpointed to the shared work folder
     and the join chain runs once.  The per-buyer means (one row per buyer)
-    are joined back on ``customer_id``; adaptive execution broadcasts them
-    when small and splits the partition of a buyer with very many lines.
+    are written out too and joined back on ``customer_id``; adaptive execution
+    broadcasts them when small and splits a buyer with very many lines.
     """
     if materialize:
         facts = facts.select("order_id", "order_item_id", "customer_id", "price").checkpoint()
     means = (facts.groupBy("customer_id")
              .agg(F.sum(cents("price")).alias("_cents"), F.count("price").alias("_priced"))
              .select("customer_id", half_up_mean("_cents", "_priced").alias("avg_item_price")))
+    if materialize:
+        means = stored(means, "buyer-means")
     return (facts.select("order_id", "order_item_id", "customer_id")
             .join(means, "customer_id", "left")
             .select("order_id", "order_item_id", "customer_id", "avg_item_price",

@@ -14,7 +14,7 @@ from martlake.functions import dates, features
 from martlake.functions.numeric import cents, half_up_mean
 from martlake.plans.facts import facts_from_extracts, over_facts
 from martlake.plans.metrics import segment_of
-from martlake.session import fresh_dir, unique_name
+from martlake.session import fresh_dir, stored, unique_name
 from martlake.sinks.files import csv_write, csv_write_single, parquet_write
 from martlake.sinks.tables import external_parquet_table
 
@@ -31,7 +31,9 @@ def enrich_facts(facts: DataFrame, high: float = 1200, mid: float = 500,
     day type to item-grain facts.
 
     The facts feed both the per-buyer means and the rows, so they are first
-    checkpointed to the shared work folder and the join chain runs once.
+    checkpointed to the shared work folder and the join chain runs once.  The
+    means are written out as well, so that a buyer with very many lines can be
+    split over several tasks.
     """
     if materialize:
         facts = facts.select("order_id", "order_item_id", "customer_id", "seller_id",
@@ -40,6 +42,8 @@ def enrich_facts(facts: DataFrame, high: float = 1200, mid: float = 500,
     means = (facts.groupBy("customer_id")
              .agg(F.sum(cents("price")).alias("_cents"), F.count("price").alias("_priced"))
              .select("customer_id", half_up_mean("_cents", "_priced").alias("_avg_price")))
+    if materialize:
+        means = stored(means, "buyer-means")
     ts = F.col("order_purchase_timestamp")
     return (features.status_flags(facts.join(means, "customer_id", "left"))
             .withColumns({

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Runtime SQL settings the jobs rely on: adaptive execution with partition
 # coalescing and skew-join splitting, the latter even where a split partition
@@ -100,6 +100,18 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the work folder and read back.
+
+    Unlike a checkpoint, the files forget how the rows were grouped.  A join
+    with them moves both sides anew, and only then does adaptive execution split
+    a key that holds very many rows of the other side.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def unique_name(label: str) -> str:
     """A catalog name no earlier run has used."""
     return f"{label}_{uuid.uuid4().hex[:10]}"
