@@ -221,8 +221,12 @@ def train(docs: DataFrame, per_language: int = 1500) -> LanguageModel | None:
     more.  None if no document has a language and a letter.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = known.select("doc_id", "lang").withColumn("place", place).where(F.col("place") <= per_language)
+    # First the best of each of many parts of a language, then the best of these.
+    chosen = known.select("doc_id", "lang", F.pmod(F.xxhash64("doc_id"), F.lit(256)).alias("part"))
+    for part in (["lang", "part"], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*part).orderBy(F.xxhash64("doc_id"), "doc_id"))
+        chosen = chosen.withColumn("place", place).where(F.col("place") <= per_language)
+    chosen = chosen.drop("part")
     sample = known.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     learn = sample.where("place % 10 <> 0").select("lang", "text")
     grams = (learn.mapInArrow(_count_grams, "lang string, gram string, n long")

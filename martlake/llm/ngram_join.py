@@ -175,9 +175,11 @@ def ngram_jaccard_join(docs: DataFrame, n: int = 5, threshold: float = 0.8, reca
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One row of each class, with the least ``doc_id``; rows without a ``doc_id`` stay."""
     later = ngram_jaccard_join(docs).where("doc_id <> class_id").select("doc_id")
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    return (docs.join(later, "doc_id", "left_anti").withColumn("_copy", copy)
-            .where("_copy = 1 OR doc_id IS NULL").select(docs.columns))
+    # The whole row in one column can't clash with the names used here.
+    rows = docs.where("doc_id is not null").select("doc_id", "text", F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
+    kept = rows.join(later, "doc_id", "left_anti").withColumn("place", place).where("place = 1").select("row.*")
+    return kept.union(docs.where("doc_id is null"))
 
 
 def run_ngram_join(spark: SparkSession, folder: str) -> DataFrame:

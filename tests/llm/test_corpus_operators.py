@@ -243,3 +243,20 @@ def test_repeated_rows_leave_one(spark):
     rows = [(1, text), (1, text), (2, text), (3, "another text"), (None, "no id"), (None, "no id either")]
     kept = ngram_join.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(r["doc_id"] or 0 for r in kept) == [0, 0, 1, 3]
+
+
+def test_near_duplicates_keep_columns_of_any_name(spark):
+    rows = [(i, "some words that come again and again in here", f"c{i}", i, None) for i in (1, 2, None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, _copy string, place long, `a.b` string")
+    kept = ngram_join.drop_near_duplicates(table)
+    assert kept.columns == table.columns
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted((r for r in rows if r[0] != 2), key=repr)
+
+
+def test_language_sample_takes_the_smallest_hashes(spark):
+    """The same documents whatever the rows' order, and no more than asked for."""
+    docs = spark.range(400).selectExpr("id AS doc_id", "concat('hello there ', id) AS text", "'en' AS lang").unionByName(
+        spark.range(400, 800).selectExpr("id AS doc_id", "concat('bom dia ', id) AS text", "'pt' AS lang"))
+    models = [language_id.train(d, per_language=50) for d in (docs, docs.repartition(5).orderBy(F.rand(3)))]
+    found = [{tuple(r) for r in language_id.identify_languages(docs, m).select("doc_id", "lang_pred", "entropy").collect()} for m in models]
+    assert found[0] == found[1] and {p for _, p, _ in found[0]} == {"en", "pt"}
