@@ -19,13 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake.llm.words import Words, slices, spaced, stretches, words_of
+from martlake.session import stored
 from martlake.sources.extracts import read_extract
 
 LEAST_SCORE = 0.6
 LEAST_OVERLAP = 0.5
 RUN = 3
 BLOCK = 4
-# Characters of test items in one index; more items make further indexes, used one after another.
+# Characters of test items searched at once; more items take further passes.
 INDEX_CHARS = 16_000_000
 
 
@@ -39,26 +40,30 @@ def question_and_answer(text: str) -> tuple[str, str]:
 
 
 class ItemIndex:
-    """Inverted index of test items.
+    """Inverted index of test items with up to ``longest`` words.
 
+    ``terms`` and ``counts`` say in how many of all ``whole`` test items each
+    word is, also those of other indexes, so an item scores alike in any index.
     The postings of term ``t`` are ``items[start[t]:start[t + 1]]`` with their
     ``impacts``.  ``best`` has the highest impact of each term, and
     ``blocks[t]`` to ``blocks[t + 1]`` its highest impact in each block of
     ``BLOCK`` items that has the term.
     """
 
-    def __init__(self, ids: list[int], texts: list[str], k1: float = 1.2, b: float = 0.75):
+    def __init__(self, ids: list[int], texts: list[str], longest: int, terms: np.ndarray, counts: np.ndarray, whole: int,
+                 k1: float = 1.2, b: float = 0.75):
         words = words_of(pa.array(texts, pa.string()), fold=True)
         sizes = np.diff(words.first)
         n = len(ids)
         self.ids = ids
-        self.longest = int(max(sizes.max(initial=0), 32))
+        self.longest = longest
         self.hashes, term = np.unique(words.hashes, return_inverse=True)
         pairs, often = np.unique(term * n + np.repeat(np.arange(n), sizes), return_counts=True)
         term, item = np.divmod(pairs, n)
         df = np.bincount(term)
-        rarity = np.log1p((n - df + 0.5) / (df + 0.5))
-        impacts = rarity[term] * often * (k1 + 1) / (often + k1 * (1 - b + b * (sizes / sizes.mean())[item]))
+        among = counts[np.searchsorted(terms, self.hashes)]
+        rarity = np.log1p((whole - among + 0.5) / (among + 0.5))
+        impacts = rarity[term] * often * (k1 + 1) / (often + k1 * (1 - b + b * (sizes / longest)[item]))
         impacts /= np.bincount(item, impacts, n)[item]
         self.keys, self.items, self.impacts = pairs, item, impacts
         self.start = np.concatenate([[0], np.cumsum(df)])
@@ -139,33 +144,37 @@ def are_short(texts: list[str]) -> np.ndarray:
 MATCHES = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
 
 
-def _matcher(index: ItemIndex, least: float, overlap: float):
+def _matcher(indexes: list[ItemIndex], least: float, overlap: float):
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words = words_of(batch.column("text"), fold=True)
-            sizes = np.diff(words.first)
-            # Passages of twice the longest item start at every longest item's length.
-            count = np.maximum(-(-sizes // index.longest), 1)
-            first = np.cumsum(count) - count
-            known, term = index.find(words.hashes)
-            text = np.repeat(np.arange(len(sizes)), sizes)[known]
-            step = (known - words.first[text]) // index.longest
-            passage, also, terms = first[text] + step, step > 0, len(index.best)
-            pairs = np.unique(np.concatenate([passage * terms + term, (passage[also] - 1) * terms + term[also]]))
-            best: dict[tuple[int, int], tuple[float, float, float]] = {}
-            for p, item, score in index.search(*np.divmod(pairs, terms), least):
-                i = int(np.searchsorted(first, p, "right")) - 1
-                start = words.first[i] + (p - first[i]) * index.longest
-                runs = words.runs(start, min(start + 2 * index.longest, words.first[i + 1]), RUN)
-                shares = [float(np.isin(part[item], runs).mean()) if len(part[item]) else 0.0 for part in index.parts]
-                if min(shares) >= overlap:
-                    best[i, item] = max(best.get((i, item), (0.0, 0.0, 0.0)), (score, *shares))
-            if best:
-                where, values = zip(*best.items())
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array([i for i, _ in where])), pa.array([index.ids[k] for _, k in where], pa.int64()),
-                     *[pa.array(v) for v in zip(*values)]],
-                    ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"])
+            for index in indexes:
+                yield from one(batch, words, index)
+
+    def one(batch: pa.RecordBatch, words: Words, index: ItemIndex) -> Iterator[pa.RecordBatch]:
+        sizes = np.diff(words.first)
+        # Passages of twice the longest item of the index start at every such length.
+        count = np.maximum(-(-sizes // index.longest), 1)
+        first = np.cumsum(count) - count
+        known, term = index.find(words.hashes)
+        text = np.repeat(np.arange(len(sizes)), sizes)[known]
+        step = (known - words.first[text]) // index.longest
+        passage, also, terms = first[text] + step, step > 0, len(index.best)
+        pairs = np.unique(np.concatenate([passage * terms + term, (passage[also] - 1) * terms + term[also]]))
+        best: dict[tuple[int, int], tuple[float, float, float]] = {}
+        for p, item, score in index.search(*np.divmod(pairs, terms), least):
+            i = int(np.searchsorted(first, p, "right")) - 1
+            start = words.first[i] + (p - first[i]) * index.longest
+            runs = words.runs(start, min(start + 2 * index.longest, words.first[i + 1]), RUN)
+            shares = [float(np.isin(part[item], runs).mean()) if len(part[item]) else 0.0 for part in index.parts]
+            if min(shares) >= overlap:
+                best[i, item] = max(best.get((i, item), (0.0, 0.0, 0.0)), (score, *shares))
+        if best:
+            where, values = zip(*best.items())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array([i for i, _ in where])), pa.array([index.ids[k] for _, k in where], pa.int64()),
+                 *[pa.array(v) for v in zip(*values)]],
+                ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"])
 
     return match
 
@@ -182,38 +191,79 @@ def _short_matcher(short: ShortItems):
     return match
 
 
-def find_test_items(docs: DataFrame, items: DataFrame, least: float = LEAST_SCORE,
-                    overlap: float = LEAST_OVERLAP) -> DataFrame:
+def _item_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each different word of each test item, with the item's shard."""
+    for batch in slices(batches, "text"):
+        words = words_of(batch.column("text"), fold=True)
+        item = np.repeat(np.arange(batch.num_rows), np.diff(words.first))
+        item, term = np.unique(np.stack([item, words.hashes.view(np.int64)]), axis=1)
+        yield pa.RecordBatch.from_arrays([batch.column("shard").take(pa.array(item)), pa.array(term)], ["shard", "term"])
+
+
+def _matches(texts: DataFrame, rows: list, terms: pa.Table, whole: int, least: float, overlap: float) -> list[DataFrame]:
+    """The matches of the items in ``rows``, short ones apart."""
+    found = []
+    if short := [r for r in rows if r["short"]]:
+        found.append(texts.mapInArrow(_short_matcher(ShortItems([r["id"] for r in short], [r["text"] for r in short])), MATCHES))
+    keys, counts = terms["term"].to_numpy().view(np.uint64), terms["n"].to_numpy()
+    order = np.argsort(keys)
+    classes: dict[int, list] = {}
+    for r in rows:
+        if not r["short"]:
+            # Items of similar length share an index, and its passages fit them.
+            classes.setdefault(max(32, 1 << (r["size"] - 1).bit_length()), []).append(r)
+    if classes:
+        indexes = [ItemIndex([r["id"] for r in some], [r["text"] for r in some], longest, keys[order], counts[order], whole)
+                   for longest, some in sorted(classes.items())]
+        found.append(texts.mapInArrow(_matcher(indexes, least, overlap), MATCHES))
+    return found
+
+
+def find_test_items(docs: DataFrame, items: DataFrame, least: float = LEAST_SCORE, overlap: float = LEAST_OVERLAP,
+                    least_words: int = 1, index_chars: int = INDEX_CHARS) -> DataFrame:
     """``doc_id``, ``item_id``, ``score``, ``question_overlap`` and ``answer_overlap``
     for every document and every test item that it holds.
 
     Case and punctuation don't count.  Items with under
     ``RUN`` words in a half are found by their exact sequence of words, even a
-    single one.  NULL texts and texts without words are in no document.
-    The index of at most ``INDEX_CHARS`` characters goes to every task; a
-    larger benchmark takes several passes over the documents.
+    single one; those with under ``least_words`` words aren't searched.  NULL
+    texts and texts without words are in no document.  Repeated items count
+    once; repeated documents each give their rows.
+
+    Test items with at most ``index_chars`` characters in all go to every task
+    at once; a larger benchmark takes several passes over the documents.  How
+    rare a word is counts over all items, so the passes don't change a score.
     """
     texts = docs.select("doc_id", "text")
-    usable = items.select("item_id", "text").where(
-        F.col("item_id").isNotNull() & F.col("text").isNotNull())
-    chars = usable.agg(F.sum(F.length("text"))).first()[0] or 0
-    shards = -(-chars // INDEX_CHARS)
+    usable = items.select("item_id", "text").where(F.col("item_id").isNotNull() & F.col("text").isNotNull()).distinct()
+    whole, chars = usable.agg(F.count("*"), F.sum(F.length("text"))).first()
+    shards = -(-(chars or 0) // index_chars)
+    usable = usable.withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), F.lit(max(1, shards))).cast("int"))
+    terms = usable.mapInArrow(_item_terms, "shard int, term long").groupBy("term").agg(
+        F.count("*").alias("n"), F.collect_set("shard").alias("shards"))
     out = None
     for shard in range(shards):
-        rows = sorted(usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).distinct().collect())
+        rows = sorted(usable.where(F.col("shard") == shard).select("item_id", "text").collect())
+        sizes = np.diff(words_of(pa.array([r["text"] for r in rows], pa.string()), fold=True).first).tolist()
         short = are_short([r["text"] for r in rows]) if rows else []
-        for kind, matcher in ((False, lambda *x: _matcher(ItemIndex(*x), least, overlap)),
-                              (True, lambda *x: _short_matcher(ShortItems(*x)))):
-            if some := [r for r, is_short in zip(rows, short) if is_short == kind]:
-                found = texts.mapInArrow(matcher([r["item_id"] for r in some], [r["text"] for r in some]), MATCHES)
-                out = found if out is None else out.union(found)
+        rows = [{"id": r["item_id"], "text": r["text"], "size": n, "short": is_short}
+                for r, n, is_short in zip(rows, sizes, short) if n >= max(1, least_words)]
+        own = terms.where(F.array_contains("shards", shard)).select("term", "n").toArrow()
+        for found in _matches(texts, rows, own, whole, least, overlap):
+            if shards > 1:  # so that only one pass's index is held at a time
+                found = stored(found, "test-items")
+            out = found if out is None else out.union(found)
     return docs.sparkSession.createDataFrame([], MATCHES) if out is None else out
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that hold no test item."""
-    held = find_test_items(docs, items).select("doc_id").distinct()
-    return docs.join(held, "doc_id", "left_anti").select(docs.columns)
+def drop_contaminated(docs: DataFrame, items: DataFrame, least_words: int = 5) -> DataFrame:
+    """The documents that hold no test item of ``least_words`` words or more.
+
+    Shorter items, such as a single name, are in many clean documents;
+    ``find_test_items`` lists these.
+    """
+    held = find_test_items(docs, items, least_words=least_words).select("doc_id").distinct()
+    return docs.join(held, "doc_id", "left_anti").select(*[docs[f"`{c}`"] for c in docs.columns])
 
 
 def run_decontamination(spark: SparkSession, folder: str) -> DataFrame:

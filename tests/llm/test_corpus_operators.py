@@ -260,3 +260,21 @@ def test_language_sample_takes_the_smallest_hashes(spark):
     models = [language_id.train(d, per_language=50) for d in (docs, docs.repartition(5).orderBy(F.rand(3)))]
     found = [{tuple(r) for r in language_id.identify_languages(docs, m).select("doc_id", "lang_pred", "entropy").collect()} for m in models]
     assert found[0] == found[1] and {p for _, p, _ in found[0]} == {"en", "pt"}
+
+
+def test_hits_do_not_depend_on_the_size_of_the_benchmark(spark, table):
+    items = [" ".join(made_up(i, 12 + 3 * i, 2000)) for i in range(25)] + ["Who wrote Faust?", "Paris"]
+    texts = [" ".join(made_up(i + 100, 90, 2000) + items[i].split()[: 12 + 2 * i] + made_up(i + 200, 90, 2000)) for i in range(25)]
+    texts += ["we asked who wrote Faust again", "a week in Paris", *ODD]
+    bench = spark.createDataFrame(list(enumerate(items)) * 2, "item_id long, text string")
+    found = lambda b, **more: {(r["doc_id"], r["item_id"], round(r["score"], 9)) for r in
+                               decontamination.find_test_items(table(texts), b, **more).collect()}
+    whole = found(bench)
+    assert {(25, 25), (26, 26), (0, 0)} <= {h[:2] for h in whole} and len(whole) > 10
+    assert found(bench, index_chars=700) == whole
+    longer = bench.union(spark.createDataFrame([(99, " ".join(made_up(99, 5000, 2000)))], bench.schema))
+    assert {h[:2] for h in found(longer)} == {h[:2] for h in whole}
+    kept = {r["doc_id"] for r in decontamination.drop_contaminated(table(texts), bench.where("item_id > 24")).collect()}
+    assert kept == set(range(len(texts)))
+    kept = {r["doc_id"] for r in decontamination.drop_contaminated(table(texts), bench.where("item_id > 24"), least_words=3).collect()}
+    assert kept == set(range(len(texts))) - {25}
