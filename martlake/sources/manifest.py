@@ -7,6 +7,7 @@ write; only the manifest itself, a short list, is read on the driver.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,16 +20,23 @@ def read_manifest(spark: SparkSession, manifest: str) -> DataFrame:
     return spark.read.schema(MANIFEST_SCHEMA).option("multiLine", True).json(manifest)
 
 
-def manifest_ingest(spark: SparkSession, manifest: str, bronze: str) -> DataFrame:
+def manifest_ingest(spark: SparkSession, manifest: str, bronze: str, at_once: int = 16) -> DataFrame:
     """Copy each listed CSV to ``bronze/<file_name>`` (header kept, text
-    columns) and report the rows landed per file."""
-    entries = read_manifest(spark, manifest).collect()
-    landed = []
-    for entry in entries:
-        target = f"{bronze}/{entry['file_name']}"
-        (spark.read.options(header=True, inferSchema=False).csv(entry["csv_related_url"])
+    columns) and report the rows landed per file.
+
+    ``at_once`` copies run side by side, so many small files keep a cluster
+    busy.  Of entries with the same file name the last one stays.
+    """
+    entries = {entry["file_name"]: entry["csv_related_url"] for entry in read_manifest(spark, manifest).collect()}
+
+    def land(name: str, source: str) -> tuple[str, str, str]:
+        target = f"{bronze}/{name}"
+        (spark.read.options(header=True, inferSchema=False).csv(source)
          .write.mode("overwrite").options(header=True).csv(target))
-        landed.append((entry["file_name"], entry["csv_related_url"], target))
+        return name, source, target
+
+    with ThreadPoolExecutor(at_once) as pool:
+        landed = list(pool.map(land, entries.keys(), entries.values()))
     report = spark.createDataFrame(landed, "file_name string, source string, target string")
     counts = [spark.read.options(header=True).csv(t).agg(F.count(F.lit(1)).alias("rows"))
               .select(F.lit(n).alias("file_name"), "rows") for n, _, t in landed]
