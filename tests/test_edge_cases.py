@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import datetime as dt
 import io
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,6 +64,28 @@ def test_raw_grain_fans_out(spark):
     assert raw.count() == 3 * 2 * 3 * 2 * 2
 
 
+def test_raw_grain_keeps_every_match_of_odd_keys(spark):
+    orders, lines, products, sellers, buyers, geo, reviews, payments = _tables(spark)
+    more_orders = spark.createDataFrame([("o1", None), ("o2", "c2"), (None, "c1")], "order_id string, customer_id string")
+    more_lines = spark.createDataFrame([("o2", 1, "p1", "s1", TS, None, 1.0), ("o2", 2, None, "s1", TS, 1.0, 1.0),
+                                        ("o2", 3, "p1", "gone", TS, 1.0, 1.0), (None, 1, "p1", "s1", TS, 1.0, 1.0)], lines.schema)
+    buyer_without_zip = spark.createDataFrame([("c2", "u2", None, "Town", "AA")], buyers.schema)
+    raw = facts.order_facts_raw(orders.unionByName(more_orders, allowMissingColumns=True), lines.unionByName(more_lines),
+                                products.union(products), sellers.union(sellers), buyers.union(buyer_without_zip),
+                                geo, reviews, payments)
+    per_order = {r["order_id"]: r["count"] for r in raw.groupBy("order_id").count().collect()}
+    # Twice as many products and sellers; the second order has no point, review or payment.
+    assert per_order == {"o1": 72 * 2 * 2, "o2": 2 * 2}
+    odd = raw.where("order_id = 'o2'").first()
+    assert odd["price"] is None and odd["geolocation_lat"] is None and odd["review_id"] is None
+
+
+def test_raw_grain_multiplies_rows_last(spark):
+    plan = facts.order_facts_raw(*_tables(spark))._jdf.queryExecution().optimizedPlan().toString()
+    # From the last join to the first: points, payments and reviews, then the joins on ids.
+    assert re.findall(r"Join (\w+)", plan) == ["LeftOuter"] * 3 + ["Inner"] * 4
+
+
 def test_latest_order_row_wins(spark):
     rows = spark.createDataFrame(
         [("o1", "shipped", None), ("o1", "delivered", dt.datetime(2025, 1, 2)),
