@@ -95,6 +95,35 @@ def test_latest_order_row_wins(spark):
     assert got == {"o1": "delivered", "o2": "delivered "}
 
 
+def test_rows_per_key_are_the_same_whatever_columns_are_asked_for(spark):
+    orders, _, _, _, buyers, *_ = _tables(spark)
+    stamps = "order_id string, customer_id string, order_status string, order_purchase_timestamp timestamp_ntz, order_approved_at timestamp_ntz"
+    ties = spark.createDataFrame([("o1", "c9", "shipped", TS, TS), ("o2", None, None, None, None), ("o2", "c1", None, TS, None),
+                                  ("o2", "c2", None, None, TS), ("o2", "c2", None, None, None), (None, "c3", "x", TS, TS)], stamps)
+    orders = orders.unionByName(ties, allowMissingColumns=True)
+    whole = facts.latest_order_rows(orders)
+    assert whole.columns == orders.columns
+    assert {(r["order_id"], r["customer_id"], r["order_approved_at"]) for r in whole.collect()} == {("o1", "c1", None), ("o2", "c2", TS), (None, "c3", TS)}
+    buyers = buyers.union(spark.createDataFrame([("c1", None, "01001", "Town", None), ("c2", "u3", None, "A", "AA"), ("c2", "u2", "1", "A", None),
+                                                 ("c2", None, "1", "A", None), (None, "u", "2", None, "B")], buyers.schema))
+    people = facts.one_buyer_per_id(buyers)
+    assert people.columns == buyers.columns
+    assert {tuple(r) for r in people.collect()} == {("c1", "u1", "01001", "Town", "AA"), ("c2", "u2", "1", "A", None), (None, "u", "2", None, "B")}
+    for found, choose, rows, columns in ((whole, facts.latest_order_rows, orders, ["order_id"]),
+                                         (whole, facts.latest_order_rows, orders, ["order_purchase_timestamp", "order_id"]),
+                                         (people, facts.one_buyer_per_id, buyers, ["customer_id", "customer_state"])):
+        some = choose(rows, columns)
+        assert some.columns == columns and sorted(some.collect(), key=str) == sorted(found.select(columns).collect(), key=str)
+
+
+def test_item_grain_reads_no_columns_it_does_not_need(spark):
+    plan = facts.order_facts(*_tables(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert "customer_city" in plan
+    # The tables here are made in memory, so only the lowest operators of the plan name all their columns.
+    used = "\n".join(x for x in plan.splitlines() if "LogicalRDD" not in x)
+    assert not re.search("order_approved_at|order_estimated_delivery_date|customer_unique_id", used)
+
+
 def test_buyer_choice_is_smallest_with_nulls_last(spark):
     rows = spark.createDataFrame(
         [("c1", "u", "2", None, "B"), ("c1", "u", "1", "b", "B"), ("c1", "u", "1", "a", None)],
