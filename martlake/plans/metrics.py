product_popularity: run the joins and aggregates once before the sort

Symptom: product_popularity read 257 MB of shuffle and took 235 CPU seconds a GB for 0.06 GB of input.
Evidence: the final sort samples its input for partition bounds, so the product join and both aggregates ran twice, each time reading the same 30 MB again.
Fix: the per-product result is checkpointed, and the sort reads that.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 581 -> 454 s, shuffle 3.04 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.45 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 1556 -> 1181 s, shuffle 16.32 -> 13.71 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 2.72 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 579 -> 579 MB; with hot keys, at 1 GB of input CPU 533 -> 495 s, shuffle 2.82 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.44 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -111,6 +111,9 @@ def product_popularity(facts: DataFrame) -> DataFrame:
     One aggregate per (product, seller) carries counts and exact decimal sums;
     the per-product step adds them up and collects the (seller, count) pairs,
     so the collect runs over distinct pairs rather than over lines.
+
+    A sort reads its input twice, first for the bounds of its partitions.  The
+    checkpoint keeps that from running the joins and aggregates twice.
     """
     price = F.col("price").cast(MONEY)
     pairs = facts.groupBy("product_id", "seller_id").agg(
@@ -122,7 +125,7 @@ def product_popularity(facts: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("seller_id", "_n"))).alias("_pairs"))
     sellers = F.flatten(F.transform("_pairs", lambda p: F.array_repeat(p["seller_id"], p["_n"].cast("int"))))
     distinct_sellers = F.transform("_pairs", lambda p: p["seller_id"])
-    return (per_product.withColumn("_cents", (F.col("_total") * 100).cast("long"))
+    return (per_product.checkpoint().withColumn("_cents", (F.col("_total") * 100).cast("long"))
             .select("product_id", "sales_count", F.col("_total").cast("double").alias("revenue"),
                     half_up_mean("_cents", "_priced").alias("avg_price"),
                     F.round(_sample_stddev("_priced", "_total", "_squares"), 2).alias("price_stddev"),

@@ -116,6 +116,18 @@ def test_rows_per_key_are_the_same_whatever_columns_are_asked_for(spark):
         assert some.columns == columns and sorted(some.collect(), key=str) == sorted(found.select(columns).collect(), key=str)
 
 
+def test_product_popularity_sorts_a_finished_result(spark):
+    rows = spark.createDataFrame([("p1", "s2", 2.0), ("p1", "s1", None), ("p1", "s2", 4.0), ("p2", "s1", None), ("p0", "s1", 1.0), ("p0", None, 1.0)],
+                                 "product_id string, seller_id string, price double")
+    found = metrics.product_popularity(rows)
+    assert [tuple(r) for r in found.collect()] == [
+        ("p1", 3, 6.0, 3.0, 1.41, ["s1", "s2", "s2"], ["s1", "s2"]), ("p0", 2, 2.0, 1.0, 0.0, [None, "s1"], [None, "s1"]),
+        ("p2", 1, None, None, None, ["s1"], ["s1"])]
+    assert metrics.product_popularity(rows.limit(0)).count() == 0
+    # A sort reads its input twice, so it must not stand on the aggregates themselves.
+    assert "Aggregate" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_item_grain_reads_no_columns_it_does_not_need(spark):
     plan = facts.order_facts(*_tables(spark))._jdf.queryExecution().optimizedPlan().toString()
     assert "customer_city" in plan
